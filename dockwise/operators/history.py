@@ -144,3 +144,101 @@ def fallback_stations(readings: DataFrame) -> DataFrame:
         F.lit(FALLBACK_LON).alias("lon"),
         F.lit(FALLBACK_CAPACITY).cast("int").alias("capacity"),
     )
+
+
+# Reference SQL (DuckDB) for the history queries at their default parameters.
+_AS_OF_SQL = "TIMESTAMPTZ '2026-03-31 00:00:00+00'"
+_READING_SQL_COLUMNS = ("r.id, r.station_id, r.num_bikes_available, r.num_docks_available, "
+                        "r.is_installed, r.is_renting, r.is_returning, r.last_reported, r.recorded_at")
+
+LOOKBACK_FILTER_SQL = f"""
+SELECT DISTINCT * FROM station_availability
+WHERE recorded_at >= {_AS_OF_SQL} - INTERVAL 30 DAY AND recorded_at <= {_AS_OF_SQL}
+"""
+
+AVAILABILITY_SINCE_SQL = f"""
+SELECT DISTINCT * FROM station_availability
+WHERE recorded_at > {_AS_OF_SQL} - INTERVAL 20 MINUTE AND recorded_at <= {_AS_OF_SQL}
+"""
+
+DEDUPE_READINGS_SQL = "SELECT DISTINCT * FROM station_availability"
+
+TRAINING_OBSERVATIONS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT * FROM station_availability
+  WHERE recorded_at >= {_AS_OF_SQL} - INTERVAL 30 DAY AND recorded_at <= {_AS_OF_SQL}
+)
+SELECT {_READING_SQL_COLUMNS}, s.name, s.lat, s.lon, s.capacity
+FROM r LEFT JOIN stations s ON s.station_id = r.station_id
+"""
+
+RECENT_OBSERVATIONS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT * FROM station_availability
+  WHERE recorded_at >= {_AS_OF_SQL} - INTERVAL 2 HOUR AND recorded_at <= {_AS_OF_SQL}
+)
+SELECT {_READING_SQL_COLUMNS}, s.name, s.lat, s.lon, s.capacity
+FROM r JOIN stations s ON s.station_id = r.station_id
+"""
+
+CURRENT_SNAPSHOT_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT * FROM station_availability
+  WHERE recorded_at >= {_AS_OF_SQL} - INTERVAL 2 HOUR AND recorded_at <= {_AS_OF_SQL}
+    AND station_id IN (SELECT station_id FROM stations)
+), m AS (SELECT station_id, max(recorded_at) AS t FROM r GROUP BY station_id)
+SELECT {_READING_SQL_COLUMNS}, s.name, s.lat, s.lon, s.capacity
+FROM r JOIN m ON m.station_id = r.station_id AND m.t = r.recorded_at
+JOIN stations s ON s.station_id = r.station_id
+"""
+
+LATEST_SNAPSHOT_SQL = f"""
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY recorded_at DESC, id ASC) AS rn
+  FROM station_availability WHERE recorded_at <= {_AS_OF_SQL}
+)
+SELECT {_READING_SQL_COLUMNS}, s.name, s.lat, s.lon, s.capacity
+FROM r LEFT JOIN stations s ON s.station_id = r.station_id WHERE r.rn = 1
+"""
+
+LOAD_PROFILE_SQL = f"""
+SELECT CAST(timezone('UTC', recorded_at) AS DATE) AS day, count(*) AS n_rows,
+       count(DISTINCT id) AS n_distinct_ids, count(DISTINCT station_id) AS n_stations
+FROM station_availability
+WHERE recorded_at >= {_AS_OF_SQL} - INTERVAL 30 DAY AND recorded_at <= {_AS_OF_SQL}
+GROUP BY 1
+"""
+
+FALLBACK_STATIONS_SQL = """
+WITH f AS (SELECT station_id, min(id) AS first_id FROM station_availability GROUP BY station_id)
+SELECT station_id,
+       'Station_' || CAST(row_number() OVER (ORDER BY first_id, station_id) - 1 AS VARCHAR) AS name,
+       CAST(41.9 AS DOUBLE) AS lat, CAST(-87.6 AS DOUBLE) AS lon, CAST(20 AS INTEGER) AS capacity
+FROM f
+"""
+
+SERIES_POSITIONS_SQL = """
+WITH r AS (SELECT DISTINCT id, station_id, recorded_at FROM station_availability)
+SELECT id, station_id, recorded_at,
+       CAST(row_number() OVER (PARTITION BY station_id ORDER BY recorded_at, id) AS INTEGER) AS series_pos,
+       CAST(row_number() OVER (ORDER BY station_id, recorded_at, id) - 1 AS BIGINT) AS global_pos
+FROM r
+"""
+
+
+def series_positions(readings: DataFrame) -> DataFrame:
+    """Position of each distinct reading within its station's series (1-based,
+    by recorded_at then id) and across the whole log (0-based, by station_id,
+    recorded_at, id).
+
+    The global position comes from range-partitioned numbering, which stays
+    balanced however many rows one station holds; a station's series position
+    is its global position minus the station's first global position.
+    """
+    distinct = dedupe_readings(readings).select("id", "station_id", "recorded_at")
+    numbered = ordered_positions(distinct, ["station_id", "recorded_at", "id"], "global_pos")
+    firsts = numbered.groupBy("station_id").agg(F.min("global_pos").alias("_first"))
+    return (numbered.join(firsts, "station_id")
+            .select("id", "station_id", "recorded_at",
+                    (F.col("global_pos") - F.col("_first") + 1).cast("int").alias("series_pos"),
+                    F.col("global_pos").cast("long").alias("global_pos")))

@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockwise.functions.times import HISTORY_AS_OF
-from dockwise.operators import board, history
+from dockwise.functions.times import HISTORY_AS_OF, minus, ts_lit
+from dockwise.operators import board, features, history, labels
 from dockwise.session import use_utc
 from dockwise.sources import tables
 
@@ -25,3 +25,157 @@ def station_board(spark: SparkSession, folder: str) -> DataFrame:
     """Every station with its newest reading: the board users see."""
     _ready(spark)
     return board.station_board(tables.stations(spark, folder), tables.availability(spark, folder))
+
+
+def _readings(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.availability(spark, folder)
+
+
+def _stations(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.stations(spark, folder)
+
+
+# History loads ------------------------------------------------------------
+
+def dedupe_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The availability log with replayed copies removed."""
+    _ready(spark)
+    return history.dedupe_readings(_readings(spark, folder))
+
+
+def lookback_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings of the 30 days up to the history instant, start included."""
+    _ready(spark)
+    return history.dedupe_readings(
+        history.lookback_filter(_readings(spark, folder), HISTORY_AS_OF, 30 * history.DAY))
+
+
+def availability_since(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings recorded strictly after 20 minutes before the history instant."""
+    _ready(spark)
+    as_of = ts_lit(HISTORY_AS_OF)
+    return history.dedupe_readings(
+        history.availability_since(_readings(spark, folder), minus(as_of, 20 * 60), as_of))
+
+
+def training_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """30 days of readings with station attributes, unknown stations kept."""
+    _ready(spark)
+    return history.training_observations(_readings(spark, folder), _stations(spark, folder),
+                                         HISTORY_AS_OF)
+
+
+def recent_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """The last 2 hours of readings of known stations, the scoring input."""
+    _ready(spark)
+    return history.recent_observations(_readings(spark, folder), _stations(spark, folder),
+                                       HISTORY_AS_OF)
+
+
+def current_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Each known station's readings at its latest time in the last 2 hours."""
+    _ready(spark)
+    return history.current_snapshot(_readings(spark, folder), _stations(spark, folder),
+                                    HISTORY_AS_OF)
+
+
+def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """One newest reading per station seen in the log."""
+    _ready(spark)
+    return history.latest_snapshot(_readings(spark, folder), _stations(spark, folder),
+                                   HISTORY_AS_OF)
+
+
+def load_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and stations per day of the 30-day training load."""
+    _ready(spark)
+    return history.load_profile(_readings(spark, folder), HISTORY_AS_OF)
+
+
+def fallback_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Stand-in station metadata derived from the log."""
+    _ready(spark)
+    return history.fallback_stations(_readings(spark, folder))
+
+
+def series_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-station and whole-log positions of every reading."""
+    _ready(spark)
+    return history.series_positions(_readings(spark, folder))
+
+
+# Classes and labels -------------------------------------------------------
+
+def availability_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Availability ratio and current class of every reading."""
+    _ready(spark)
+    return labels.availability_classes(_readings(spark, folder), _stations(spark, folder))
+
+
+def slot_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """One reading per station and quarter-hour slot."""
+    _ready(spark)
+    return labels.slot_snapshots(_readings(spark, folder))
+
+
+def future_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station slot with the class exactly six hours later."""
+    _ready(spark)
+    return labels.future_label(_readings(spark, folder), _stations(spark, folder))
+
+
+def future_label_asof(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reading with the class of the first reading six hours later."""
+    _ready(spark)
+    return labels.future_label_asof(_readings(spark, folder), _stations(spark, folder))
+
+
+def label_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled and unlabelled rows of the training window."""
+    _ready(spark)
+    return labels.training_label_coverage(_readings(spark, folder), _stations(spark, folder),
+                                          HISTORY_AS_OF)
+
+
+# Features -----------------------------------------------------------------
+
+def all_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The 51 features over the 30-day training observations."""
+    _ready(spark)
+    obs = history.training_observations(_readings(spark, folder), _stations(spark, folder),
+                                        HISTORY_AS_OF)
+    return features.all_features(obs)
+
+
+def calendar_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar, peak-hour, cyclical and day-hour key features."""
+    return all_features(spark, folder).select("id", *features.CALENDAR_FEATURES)
+
+
+def capacity_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Capacity, ratio-transform and operational-flag features."""
+    cols = ["capacity_utilization", "capacity_pressure", "bikes_vs_docks_ratio", "capacity_remaining",
+            "availability_ratio", "availability_ratio_squared", "availability_ratio_cubed",
+            "availability_ratio_log", "availability_ratio_sqrt", "station_reliability",
+            "operational_score"]
+    return all_features(spark, folder).select("id", *cols)
+
+
+def interaction_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Products of hour, weekday, weekend, capacity and coordinates."""
+    return all_features(spark, folder).select("id", *features.INTERACTION_FEATURES)
+
+
+def lag_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Bike counts one and three hours of readings earlier, and changes."""
+    return all_features(spark, folder).select("id", "station_id", *features.LAG_FEATURES)
+
+
+def rolling_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Rolling mean, deviation and extremes over 8, 24 and 48 readings."""
+    return all_features(spark, folder).select("id", *features.ROLLING_FEATURES)
+
+
+def trend_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Deviation from and ratio to the two-hour mean, and its change."""
+    return all_features(spark, folder).select("id", *features.TREND_FEATURES)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -33,8 +34,12 @@ def _norm_value(v, digits: int):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.isoformat()
-    if hasattr(v, "isoformat"):
-        return v.isoformat()
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return pd.Timestamp(v).isoformat()
+    if isinstance(v, dt.date):
+        return pd.Timestamp(v).isoformat()
     if isinstance(v, (bool,)):
         return bool(v)
     try:
