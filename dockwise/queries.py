@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dockwise.functions.times import HISTORY_AS_OF, minus, ts_lit
-from dockwise.operators import board, features, history, labels
+from dockwise.operators import board, features, forecasts, history, labels, metrics, quality
 from dockwise.session import use_utc
 from dockwise.sources import tables
 
@@ -179,3 +179,110 @@ def rolling_stats(spark: SparkSession, folder: str) -> DataFrame:
 def trend_features(spark: SparkSession, folder: str) -> DataFrame:
     """Deviation from and ratio to the two-hour mean, and its change."""
     return all_features(spark, folder).select("id", *features.TREND_FEATURES)
+
+
+# Forecast log ---------------------------------------------------------------
+
+# Instant the freshness check runs at: mid-day, while forecast runs are recent.
+FRESHNESS_AS_OF = "2026-03-30 12:10:00"
+
+
+def latest_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's most recent forecast."""
+    _ready(spark)
+    return forecasts.latest_predictions(tables.predictions(spark, folder))
+
+
+def board_with_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The board with stock colours and the latest forecast per station."""
+    _ready(spark)
+    current = board.station_board(_stations(spark, folder), _readings(spark, folder))
+    latest = forecasts.latest_predictions(tables.predictions(spark, folder))
+    return board.board_with_forecast(current, latest)
+
+
+def prediction_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts per label in each run."""
+    _ready(spark)
+    return forecasts.prediction_distribution(tables.predictions(spark, folder))
+
+
+def prediction_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations with a forecast and a healthy flag."""
+    _ready(spark)
+    return forecasts.prediction_health(tables.predictions(spark, folder))
+
+
+def forecast_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations whose forecast can be reused, and those to score again."""
+    _ready(spark)
+    return forecasts.forecast_freshness(_stations(spark, folder), tables.predictions(spark, folder),
+                                        FRESHNESS_AS_OF)
+
+
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stored forecast against the class seen at its target time."""
+    _ready(spark)
+    return forecasts.forecast_backtest(tables.predictions(spark, folder), _readings(spark, folder),
+                                       _stations(spark, folder))
+
+
+def _judged(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast_backtest(spark, folder).where("realized_class IS NOT NULL")
+
+
+def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored forecasts by true and predicted class, zero cells included."""
+    return metrics.confusion_matrix(_judged(spark, folder), "realized_class",
+                                    "predicted_availability_class")
+
+
+def classification_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision, recall, F1 and support of stored forecasts."""
+    return metrics.classification_report(confusion_matrix(spark, folder))
+
+
+# Data quality --------------------------------------------------------------
+
+def validate_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """First failed rule of each station row."""
+    _ready(spark)
+    return quality.validate_stations(_stations(spark, folder))
+
+
+def validate_availability(spark: SparkSession, folder: str) -> DataFrame:
+    """First failed rule of each reading."""
+    _ready(spark)
+    return quality.validate_availability(_readings(spark, folder))
+
+
+def orphan_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings of stations missing from the dimension."""
+    _ready(spark)
+    return quality.orphan_readings(_readings(spark, folder), _stations(spark, folder))
+
+
+def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows breaking each declared constraint of the stored tables."""
+    _ready(spark)
+    return quality.constraint_violations(_stations(spark, folder), _readings(spark, folder),
+                                         tables.predictions(spark, folder))
+
+
+def daily_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-day counts of readings, copies, rejects, orphans and stale reports."""
+    _ready(spark)
+    return quality.daily_quality_report(_readings(spark, folder), _stations(spark, folder))
+
+
+def approx_station_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct reporting stations per day."""
+    _ready(spark)
+    return quality.approx_station_counts(_readings(spark, folder))
+
+
+def approx_scale_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quartiles of the numeric columns of the training load."""
+    obs = training_observations(spark, folder)
+    return quality.approx_quantiles(
+        obs, ["num_bikes_available", "num_docks_available", "capacity", "last_reported"])
