@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockwise.functions.times import HISTORY_AS_OF, minus, ts_lit
 from dockwise.operators import board, features, forecasts, history, labels, metrics, quality
 from dockwise.session import use_utc
-from dockwise.sources import tables
+from dockwise.sources import feeds, tables
 
 
 def _ready(spark: SparkSession) -> None:
@@ -286,3 +286,23 @@ def approx_scale_stats(spark: SparkSession, folder: str) -> DataFrame:
     obs = training_observations(spark, folder)
     return quality.approx_quantiles(
         obs, ["num_bikes_available", "num_docks_available", "capacity", "last_reported"])
+
+
+# Landed feeds -------------------------------------------------------------
+
+def feed_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Station information entries of the landed feed documents."""
+    _ready(spark)
+    return feeds.feed_stations(tables.feed_documents(spark, folder))
+
+
+def feed_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Station status entries as readings stamped with the poll time."""
+    _ready(spark)
+    return feeds.feed_status(tables.feed_documents(spark, folder))
+
+
+def feed_document_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed feed documents that cannot be decoded, with the reason."""
+    _ready(spark)
+    return feeds.feed_document_rejects(tables.feed_documents(spark, folder))
