@@ -98,3 +98,24 @@ def with_history_blocks(df: DataFrame, key: str, pos_col: str, history: int,
             .withColumn("_block", F.col("_block") + 1)
             .withColumn("_context", F.lit(True)))
     return own.unionByName(tail)
+
+
+def running_total(df: DataFrame, order: Sequence[str | Column], weight_col: str, name: str,
+                  block_rows: int = 65536) -> DataFrame:
+    """Add ``name``: the sum of ``weight_col`` over all rows before each row in
+    ``order`` (exclusive running total), without a global window.
+
+    Rows are numbered with ``ordered_positions`` and cut into blocks of
+    ``block_rows``; totals run within each block, and the block sums (one row
+    per block) give each block's starting offset.
+    """
+    ranked = ordered_positions(df, order, "_rank").withColumn(
+        "_blk", F.floor(F.col("_rank") / block_rows).cast("long"))
+    within = Window.partitionBy("_blk").orderBy("_rank").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranked.groupBy("_blk").agg(F.sum(weight_col).alias("_blk_sum"))
+    before = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sums.select("_blk", F.coalesce(F.sum("_blk_sum").over(before), F.lit(0)).alias("_blk_start"))
+    return (ranked.join(starts, "_blk")
+            .withColumn(name, (F.col("_blk_start")
+                               + F.coalesce(F.sum(weight_col).over(within), F.lit(0))).cast("long"))
+            .drop("_rank", "_blk", "_blk_start"))

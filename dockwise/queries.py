@@ -10,11 +10,17 @@ from ``FEED_AS_OF``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from dockwise import schemas
 
 from dockwise.functions.times import HISTORY_AS_OF, minus, ts_lit
-from dockwise.operators import board, features, forecasts, history, labels, metrics, quality
-from dockwise.session import use_utc
+from dockwise.operators import (board, dimension, features, forecasts, history, labels, metrics,
+                                quality)
+from dockwise.plans import refresh
+from dockwise.session import use_utc, work_folder
 from dockwise.sources import feeds, tables
+from dockwise.sources.batches import BatchStore
 
 
 def _ready(spark: SparkSession) -> None:
@@ -306,3 +312,35 @@ def feed_document_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Landed feed documents that cannot be decoded, with the reason."""
     _ready(spark)
     return feeds.feed_document_rejects(tables.feed_documents(spark, folder))
+
+
+def combined_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The availability log stacked with readings decoded from status feeds."""
+    _ready(spark)
+    log = _readings(spark, folder).withColumn("source", F.lit("log"))
+    fed = feeds.feed_status(tables.feed_documents(spark, folder)).withColumn("source", F.lit("feed"))
+    both = log.unionByName(fed, allowMissingColumns=True)
+    return both.select("source", "id", "doc_id", "pos", *schemas.READING_COLUMNS[1:])
+
+
+def upsert_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """The station dimension after applying the landed information entries,
+    published as a new committed version and read back from it."""
+    _ready(spark)
+    updated = dimension.upsert_stations(_stations(spark, folder),
+                                        feeds.feed_stations(tables.feed_documents(spark, folder)))
+    store = BatchStore(spark, work_folder(spark, "stations"))
+    version = store.next_batch()
+    store.write("stations", version, updated)
+    store.commit(version)
+    return store.read_batch("stations", schemas.STATIONS, version)
+
+
+def feed_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the feed refresh over all landed documents into a fresh store and
+    return the readings it appended."""
+    _ready(spark)
+    root = work_folder(spark, "feed-refresh")
+    refresh.run_batch(spark, root, _stations(spark, folder), _readings(spark, folder),
+                      tables.feed_documents(spark, folder))
+    return refresh.appended_readings(spark, root)
