@@ -17,9 +17,9 @@ from dockwise import schemas
 from dockwise.functions.times import HISTORY_AS_OF, minus, ts_lit
 from dockwise.operators import (board, dimension, features, forecasts, history, labels, metrics,
                                 quality)
-from dockwise.plans import refresh
+from dockwise.plans import payload_ingest, refresh
 from dockwise.session import use_utc, work_folder
-from dockwise.sources import feeds, tables
+from dockwise.sources import feeds, payloads, tables
 from dockwise.sources.batches import BatchStore
 
 
@@ -344,3 +344,32 @@ def feed_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     refresh.run_batch(spark, root, _stations(spark, folder), _readings(spark, folder),
                       tables.feed_documents(spark, folder))
     return refresh.appended_readings(spark, root)
+
+
+# Model-server payloads ------------------------------------------------------
+
+def prediction_payload_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed forecast rows of every decodable envelope."""
+    _ready(spark)
+    return payloads.decode_payloads(tables.prediction_payloads(spark, folder)).drop("received_at")
+
+
+def validate_prediction_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole-envelope verdicts with the first problem and bad row."""
+    _ready(spark)
+    return payloads.validate_batches(tables.prediction_payloads(spark, folder))
+
+
+def prediction_payload_encode(spark: SparkSession, folder: str) -> DataFrame:
+    """Each forecast run of the log as a response envelope."""
+    _ready(spark)
+    return payloads.encode_runs(tables.predictions(spark, folder))
+
+
+def prediction_payload_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate envelopes, append accepted forecasts to a fresh forecast log
+    and return the appended rows."""
+    _ready(spark)
+    root = work_folder(spark, "payload-ingest")
+    payload_ingest.run_ingest(spark, root, tables.prediction_payloads(spark, folder))
+    return payload_ingest.forecast_log(spark, root)
