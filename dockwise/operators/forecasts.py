@@ -166,3 +166,31 @@ UNION ALL
 SELECT 'weighted avg', sum(p * true_n) / sum(true_n), sum(r * true_n) / sum(true_n),
        sum(f1 * true_n) / sum(true_n), CAST(sum(true_n) AS BIGINT) FROM f
 """
+
+FORECAST_ROWS_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY recorded_at DESC, id ASC) AS rn
+  FROM station_availability WHERE recorded_at <= TIMESTAMPTZ '2026-03-31 00:00:00+00'
+), c AS (
+  SELECT r.station_id,
+         CAST(CASE WHEN coalesce(s.capacity, 20) = 0 THEN (CASE WHEN r.num_bikes_available > 0 THEN 0 ELSE 2 END)
+              WHEN r.num_bikes_available / coalesce(s.capacity, 20) >= 0.6 THEN 0
+              WHEN r.num_bikes_available / coalesce(s.capacity, 20) >= 0.3 THEN 1 ELSE 2 END AS INTEGER) AS cls
+  FROM r LEFT JOIN stations s ON s.station_id = r.station_id WHERE r.rn = 1
+)
+SELECT station_id, cls AS predicted_availability_class,
+       CASE cls WHEN 0 THEN 'green' WHEN 1 THEN 'yellow' WHEN 2 THEN 'red' END AS availability_prediction,
+       TIMESTAMPTZ '2026-03-31 06:00:00+00' AS prediction_time, 6 AS horizon_hours,
+       CASE WHEN cls = 0 THEN 0.8 ELSE 0.1 END AS confidence_green,
+       CASE WHEN cls = 1 THEN 0.8 ELSE 0.1 END AS confidence_yellow,
+       CASE WHEN cls = 2 THEN 0.8 ELSE 0.1 END AS confidence_red
+FROM c
+"""
+
+CLASSIFICATION_METRICS_SQL = f"""
+WITH b AS ({_BACKTEST_SQL}), k AS (SELECT * FROM b WHERE realized_class IS NOT NULL)
+SELECT count(*) AS n, count(*) FILTER (WHERE correct) AS n_correct,
+       avg(CASE WHEN correct THEN 1.0 ELSE 0.0 END) AS accuracy,
+       avg(CASE WHEN correct THEN -ln(0.8) ELSE -ln(0.1) END) AS log_loss
+FROM k
+"""

@@ -210,3 +210,8 @@ FROM l
 WHERE recorded_at >= TIMESTAMPTZ '2026-03-31 00:00:00+00' - INTERVAL 30 DAY
   AND recorded_at <= TIMESTAMPTZ '2026-03-31 00:00:00+00'
 """
+
+
+def availability_class_of(df: DataFrame):
+    """The class column expression for rows carrying bikes and capacity."""
+    return availability_class(F.col("num_bikes_available"), F.col("capacity"))

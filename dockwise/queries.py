@@ -9,16 +9,20 @@ from ``FEED_AS_OF``.
 
 from __future__ import annotations
 
+import hashlib
+import os
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockwise import schemas
 
 from dockwise.functions.times import HISTORY_AS_OF, minus, ts_lit
-from dockwise.operators import (board, dimension, features, forecasts, history, labels, metrics,
-                                quality)
-from dockwise.plans import payload_ingest, refresh
-from dockwise.session import use_utc, work_folder
+from dockwise.operators import (board, dimension, features, forecasts, history, labels, metrics, model,
+                                prep, quality, splits)
+from dockwise.plans import inference, payload_ingest, refresh, training
+from dockwise.session import stable_folder, use_utc, work_folder
 from dockwise.sources import feeds, payloads, tables
 from dockwise.sources.batches import BatchStore
 
@@ -373,3 +377,207 @@ def prediction_payload_ingest(spark: SparkSession, folder: str) -> DataFrame:
     root = work_folder(spark, "payload-ingest")
     payload_ingest.run_ingest(spark, root, tables.prediction_payloads(spark, folder))
     return payload_ingest.forecast_log(spark, root)
+
+
+# Preprocessing, training and scoring ----------------------------------------
+
+# Rows per fold set used when listing expanding folds.
+FOLDS = 3
+
+
+def _labelled_split(spark: SparkSession, folder: str) -> DataFrame:
+    _ready(spark)
+    return training.split_rows(_readings(spark, folder), _stations(spark, folder), HISTORY_AS_OF)
+
+
+def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled rows split 80/20 by time with a one-horizon gap."""
+    return _labelled_split(spark, folder).select("id", "position", "split")
+
+
+def expanding_folds(spark: SparkSession, folder: str) -> DataFrame:
+    """Three expanding time folds over the training rows."""
+    train_rows = _labelled_split(spark, folder).where(F.col("split") == "train")
+    return splits.expanding_folds(train_rows, FOLDS).select("fold", "id", "role")
+
+
+def impute_median(spark: SparkSession, folder: str) -> DataFrame:
+    """Training observations with numeric nulls filled by column medians."""
+    obs = training_observations(spark, folder)
+    medians = prep.fit_medians(obs, prep.MEDIAN_COLUMNS)
+    return prep.apply_medians(obs, medians).select("id", *prep.MEDIAN_COLUMNS)
+
+
+def impute_mode(spark: SparkSession, folder: str) -> DataFrame:
+    """Training observations with missing names filled by the most frequent one."""
+    obs = training_observations(spark, folder)
+    return prep.apply_mode(obs, "name", prep.fit_mode(obs, "name")).select("id", "name")
+
+
+def category_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Names and day-hour keys replaced by their rank among sorted values."""
+    feats = all_features(spark, folder)
+    named = prep.apply_mode(feats, "name", prep.fit_mode(feats, "name"))
+    coded = prep.apply_codes(named, "name", prep.fit_codes(named, "name"), "name_code")
+    coded = prep.apply_codes(coded, "dow_hour_interaction",
+                             prep.fit_codes(coded, "dow_hour_interaction"), "dow_hour_code")
+    return coded.select("id", "name_code", "dow_hour_code")
+
+
+def robust_scale(spark: SparkSession, folder: str) -> DataFrame:
+    """Imputed observations centred on medians and divided by IQRs."""
+    obs = training_observations(spark, folder)
+    imputed = prep.apply_medians(obs, prep.fit_medians(obs, prep.MEDIAN_COLUMNS))
+    cols = ["num_bikes_available", "num_docks_available", "capacity", "is_renting"]
+    scaled = prep.apply_scaler(imputed, prep.fit_scaler(imputed, cols), "_scaled")
+    return scaled.select("id", *[f"{c}_scaled" for c in cols])
+
+
+def _train_rows(spark: SparkSession, folder: str) -> DataFrame:
+    rows = _labelled_split(spark, folder).where(F.col("split") == "train")
+    codes = prep.fit_codes(rows, "dow_hour_interaction")
+    coded = prep.apply_codes(rows, "dow_hour_interaction", codes, "_dow_code")
+    return coded.withColumn("dow_hour_interaction", F.col("_dow_code").cast("double")).drop("_dow_code")
+
+
+def _analysis(spark: SparkSession, folder: str) -> prep.Analysis:
+    return prep.analyse_features(_train_rows(spark, folder), training.LABEL)
+
+
+def feature_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """ANOVA F score and rank of every candidate feature on the training rows."""
+    return prep.analysis_frame(spark, _analysis(spark, folder))
+
+
+def select_k_best(spark: SparkSession, folder: str) -> DataFrame:
+    """The 30 best candidates by F, in candidate order."""
+    rows = prep.select_k_best(_analysis(spark, folder), 30)
+    return spark.createDataFrame(rows, "feature string, position int, f_score double")
+
+
+def top_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The five candidates with the highest F."""
+    rows = prep.top_features(_analysis(spark, folder), 5)
+    return spark.createDataFrame(rows, "rank int, feature string, f_score double")
+
+
+def _model_store(spark: SparkSession, folder: str) -> str:
+    key = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
+    return stable_folder(spark, f"models/{key}")
+
+
+def trained_bundle(spark: SparkSession, folder: str) -> training.Bundle:
+    """The newest complete model trained on these tables, training one first
+    when there is none."""
+    _ready(spark)
+    store = _model_store(spark, folder)
+    path = training.latest_run(spark, store)
+    if path is None:
+        path = training.train_job(spark, _readings(spark, folder), _stations(spark, folder),
+                                  HISTORY_AS_OF, store).run_path
+    return training.Bundle.load(spark, path)
+
+
+def training_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Metrics of the trained classifier (accuracy, log loss, five-fold
+    accuracy, row counts)."""
+    return trained_bundle(spark, folder).table(spark, "metrics")
+
+
+def grid_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean fold accuracy of the five boosting settings and the chosen one."""
+    return trained_bundle(spark, folder).table(spark, "grid")
+
+
+def cv_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Five expanding-fold accuracies of the chosen settings, mean and std."""
+    folds = trained_bundle(spark, folder).table(spark, "cv")
+    summary = folds.agg(F.lit("mean").alias("name"), F.avg("value").alias("value")).unionByName(
+        folds.agg(F.lit("std").alias("name"), F.stddev_pop("value").alias("value")))
+    return folds.unionByName(summary)
+
+
+def model_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalized importance per selected feature, with the top ten flagged."""
+    imp = trained_bundle(spark, folder).table(spark, "importance")
+    top = imp.orderBy(F.desc("importance"), F.asc("feature")).limit(10).select(
+        "feature", F.lit(True).alias("top10"))
+    return (imp.join(top, "feature", "left")
+            .select("feature", "importance", F.coalesce("top10", F.lit(False)).alias("top10")))
+
+
+def score_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Class and probabilities for every reading of the last 12 hours."""
+    bundle = trained_bundle(spark, folder)
+    rows = inference.scoring_features(_readings(spark, folder), _stations(spark, folder), HISTORY_AS_OF)
+    return inference.score_rows(bundle, rows, ["id", "station_id"])
+
+
+def inference_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast each station six hours ahead and append the run to a fresh
+    forecast log; returns the appended forecasts."""
+    bundle = trained_bundle(spark, folder)
+    return inference.run_inference(spark, bundle, _readings(spark, folder), _stations(spark, folder),
+                                   HISTORY_AS_OF, work_folder(spark, "forecast-log"))
+
+
+def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the trained model and its state to a new place, load it back and
+    score the last 12 hours with both; ``identical`` is true when every
+    output of the reloaded model equals the original's."""
+    bundle = trained_bundle(spark, folder)
+    copy = work_folder(spark, "model-copy")
+    model.save(bundle.models, f"{copy}/model")
+    bundle.state.save(spark, f"{copy}/prep")
+    reloaded = training.Bundle.load(spark, copy)
+    rows = inference.scoring_features(_readings(spark, folder), _stations(spark, folder), HISTORY_AS_OF)
+    a = inference.score_rows(bundle, rows, ["id", "station_id"])
+    b = inference.score_rows(reloaded, rows, ["id"]).select(
+        "id", *[F.col(c).alias(f"_r_{c}") for c in ["prediction", *model.PROB_COLUMNS]])
+    same = reduce(lambda x, y: x & y, [F.col(c) == F.col(f"_r_{c}") for c in ["prediction", *model.PROB_COLUMNS]])
+    return a.join(b, "id").select("id", "station_id", "prediction", *model.PROB_COLUMNS,
+                                  same.alias("identical"))
+
+
+def _default_split(spark: SparkSession, folder: str):
+    split = _labelled_split(spark, folder)
+    train_rows = split.where(F.col("split") == "train")
+    test_rows = split.where(F.col("split") == "test")
+    state = prep.fit_prep(train_rows, training.LABEL)
+    keep = ["id", "station_id", "position", training.LABEL]
+    return (training.prepared(train_rows, state, keep), training.prepared(test_rows, state, keep), state)
+
+
+def train_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the boosted trees (depth 6, rate 0.1, 200 rounds, seed 42) on the
+    prepared training rows and score the test rows."""
+    train, test, _ = _default_split(spark, folder)
+    models = model.fit(train, model.DEFAULT)
+    return model.predict(models, test).select("id", "prediction", *model.PROB_COLUMNS)
+
+
+def early_stopping(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation multiclass log loss per boosting round on the latest slice
+    of the training rows, with the best round and the round training stops."""
+    train, _, _ = _default_split(spark, folder)
+    n = train.count()
+    cut = int(n * (1 - training.STOP_SLICE))
+    probe = model.fit(train.where(F.col("position") < cut), model.DEFAULT)
+    curve = model.round_losses(probe, train.where(F.col("position") >= cut))
+    best, stop = model.stopping_round(curve)
+    rows = [(r, loss, r == best, r <= stop) for r, loss in curve]
+    return spark.createDataFrame(rows, "round int, log_loss double, best boolean, evaluated boolean")
+
+
+def preprocess_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """The prepared training frame: labels and the selected features after
+    imputation, codes and scaling fitted on the training rows."""
+    train, _, state = _default_split(spark, folder)
+    return train.select("id", "station_id", training.LABEL, *state.selected)
+
+
+def preprocess_apply(spark: SparkSession, folder: str) -> DataFrame:
+    """Recent readings prepared with the saved preprocessing state."""
+    bundle = trained_bundle(spark, folder)
+    rows = inference.scoring_features(_readings(spark, folder), _stations(spark, folder), HISTORY_AS_OF)
+    return prep.apply_prep(rows, bundle.state, ["id", "station_id"])
