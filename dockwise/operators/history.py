@@ -242,3 +242,30 @@ def series_positions(readings: DataFrame) -> DataFrame:
             .select("id", "station_id", "recorded_at",
                     (F.col("global_pos") - F.col("_first") + 1).cast("int").alias("series_pos"),
                     F.col("global_pos").cast("long").alias("global_pos")))
+
+
+def latest_features(observations: DataFrame, key: str = "station_id",
+                    order: tuple[str, ...] = ("recorded_at", "id")) -> DataFrame:
+    """One row per station: each column separately takes its value from the
+    newest row (by ``order``) in which it is not null; null when it is null in
+    every row. One aggregate, combined map-side."""
+    others = [c for c in observations.columns if c != key]
+    newest = F.struct(*[F.col(c) for c in order])
+    aggs = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), newest)).alias(c) for c in others]
+    return observations.groupBy(key).agg(*aggs).select(key, *others)
+
+
+LATEST_FEATURES_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT * FROM station_availability
+  WHERE recorded_at >= {_AS_OF_SQL} - INTERVAL 12 HOUR AND recorded_at <= {_AS_OF_SQL}
+), o AS (
+  SELECT {_READING_SQL_COLUMNS}, s.name, s.lat, s.lon, s.capacity
+  FROM r JOIN stations s ON s.station_id = r.station_id
+)
+SELECT station_id,
+  {", ".join(f"first({c} ORDER BY recorded_at DESC, id DESC) FILTER (WHERE {c} IS NOT NULL) AS {c}"
+             for c in ["id", "num_bikes_available", "num_docks_available", "is_installed", "is_renting",
+                       "is_returning", "last_reported", "recorded_at", "name", "lat", "lon", "capacity"])}
+FROM o GROUP BY station_id
+"""

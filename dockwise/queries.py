@@ -21,7 +21,7 @@ from dockwise import schemas
 from dockwise.functions.times import HISTORY_AS_OF, minus, ts_lit
 from dockwise.operators import (board, dimension, features, forecasts, history, labels, metrics, model,
                                 prep, quality, splits)
-from dockwise.plans import inference, payload_ingest, refresh, training
+from dockwise.plans import export, inference, payload_ingest, refresh, training
 from dockwise.session import stable_folder, use_utc, work_folder
 from dockwise.sources import feeds, payloads, tables
 from dockwise.sources.batches import BatchStore
@@ -581,3 +581,19 @@ def preprocess_apply(spark: SparkSession, folder: str) -> DataFrame:
     bundle = trained_bundle(spark, folder)
     rows = inference.scoring_features(_readings(spark, folder), _stations(spark, folder), HISTORY_AS_OF)
     return prep.apply_prep(rows, bundle.state, ["id", "station_id"])
+
+
+def latest_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station, the last non-null value of every column over the last 12 hours."""
+    _ready(spark)
+    obs = history.recent_observations(_readings(spark, folder), _stations(spark, folder),
+                                      HISTORY_AS_OF, 12)
+    return history.latest_features(obs)
+
+
+def board_json_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The board and the latest forecasts exported as JSON documents."""
+    _ready(spark)
+    current = board.station_board(_stations(spark, folder), _readings(spark, folder))
+    latest = forecasts.latest_predictions(tables.predictions(spark, folder))
+    return export.export_board(current, latest, work_folder(spark, "board-export"))
