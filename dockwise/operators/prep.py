@@ -256,12 +256,13 @@ def align_default(name: str) -> float:
 
 
 def align_features(df: DataFrame, expected: list[str], keep: list[str] = ("id",)) -> DataFrame:
-    """Columns ``keep`` then ``expected`` in order, as doubles; an absent
-    feature gets its name-based default."""
+    """Columns ``keep`` then ``expected`` in order, as doubles (text that is
+    not a number becomes null); an absent feature gets its name-based
+    default."""
     cols = [F.col(c) for c in keep]
     for name in expected:
         if name in df.columns:
-            cols.append(F.col(name).cast("double").alias(name))
+            cols.append(F.col(name).try_cast("double").alias(name))
         else:
             cols.append(F.lit(align_default(name)).cast("double").alias(name))
     return df.select(*cols)
