@@ -174,7 +174,7 @@ def all_features(observations: DataFrame, tz: str = "UTC", block_rows: int = 655
     return df.select(*base, *FEATURES)
 
 
-# Reference SQL (DuckDB): all features over the training observations at the
+# Expected-result SQL (DuckDB): all features over the training observations at the
 # default as_of, one row per distinct id.
 ALL_FEATURES_SQL = """
 WITH r AS (
@@ -257,5 +257,5 @@ FROM t
 
 
 def feature_sql(columns: list[str]) -> str:
-    """Reference SQL selecting ``columns`` of the all-features query."""
+    """Expected-result SQL selecting ``columns`` of the all-features query."""
     return f"WITH a AS ({ALL_FEATURES_SQL}) SELECT {', '.join(columns)} FROM a"

@@ -146,7 +146,7 @@ def fallback_stations(readings: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the history queries at their default parameters.
+# Expected-result SQL (DuckDB) for the history queries at their default parameters.
 _AS_OF_SQL = "TIMESTAMPTZ '2026-03-31 00:00:00+00'"
 _READING_SQL_COLUMNS = ("r.id, r.station_id, r.num_bikes_available, r.num_docks_available, "
                         "r.is_installed, r.is_renting, r.is_returning, r.last_reported, r.recorded_at")

@@ -349,7 +349,7 @@ def apply_prep(df: DataFrame, state: PrepState, keep: list[str]) -> DataFrame:
     return out.select(*keep, *[F.col(f).cast("double").alias(f) for f in state.selected])
 
 
-# Reference SQL (DuckDB) over the 30-day training observations.
+# Expected-result SQL (DuckDB) over the 30-day training observations.
 def _obs_sql() -> str:
     from dockwise.operators.history import TRAINING_OBSERVATIONS_SQL
     return TRAINING_OBSERVATIONS_SQL
