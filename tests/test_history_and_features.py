@@ -33,3 +33,15 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, query, sql):
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf001, query, sql):
     assert_same(query(spark, sf001), sf001, sql)
+
+
+def test_features_with_small_blocks_and_chunks(spark, odd_dir):
+    """Force the hot-station path: series cut into 50-row blocks with context
+    rows and numbered in 15-minute chunks must give the same features."""
+    from dockwise.functions.times import HISTORY_AS_OF
+    from dockwise.sources import tables
+
+    obs = history.training_observations(tables.availability(spark, odd_dir),
+                                        tables.stations(spark, odd_dir), HISTORY_AS_OF)
+    small = features.all_features(obs, block_rows=50, chunk_seconds=900)
+    assert_same(small, odd_dir, features.ALL_FEATURES_SQL)
