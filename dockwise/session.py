@@ -48,8 +48,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state.
 
     The cluster names it in ``spark.checkpoint.dir``. Only a local-mode session
-    without that setting gets a private temporary folder, so that tests and
-    single-machine runs work out of the box.
+    without that setting falls back to a fixed folder under the machine's
+    temporary directory, so that single-machine runs work out of the box and
+    later sessions find the models saved by earlier ones.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -60,7 +61,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} must name a shared folder on a cluster")
-        configured = tempfile.mkdtemp(prefix="dockwise-checkpoints-")
+        configured = os.path.join(tempfile.gettempdir(), "dockwise-local-checkpoints")
+        os.makedirs(configured, exist_ok=True)
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
