@@ -73,8 +73,14 @@ def work_folder(spark: SparkSession, name: str) -> str:
 
 
 def stable_folder(spark: SparkSession, name: str) -> str:
-    """A fixed folder under the shared checkpoint root, reused across runs."""
-    return f"{checkpoint_root(spark)}/dockwise-store/{name}"
+    """A fixed folder under the configured shared checkpoint folder, reused
+    across sessions (Spark itself adds a per-application subfolder to the
+    checkpoint directory, so that one is not stable)."""
+    root = checkpoint_root(spark)
+    configured = (spark.conf.get(CHECKPOINT_CONF, None)
+                  or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None))
+    base = configured.rstrip("/") if configured else root
+    return f"{base}/dockwise-store/{name}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
