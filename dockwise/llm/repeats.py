@@ -83,13 +83,13 @@ def by_document(docs: DataFrame, rows: DataFrame, how: str = "inner") -> DataFra
     return docs.join(rows, (F.col("key") == F.col("of_key")) & F.col("doc_id").eqNullSafe(F.col("of")), how)
 
 
-def compare_windows(fetched: DataFrame, symbols: Symbols, window: int, most: int = 0) -> DataFrame:
+def compare_windows(found: Repeats, symbols: Symbols, window: int, most: int = 0) -> DataFrame:
     """Runs (doc_id, key, start, end) of the unclear phrases whose windows occur in several contents.
 
-    ``fetched`` has the documents with their ``wanted`` phrases; those whose
-    anchor has more than ``most`` variants are compared. Each window is counted
-    by its own 128-bit digest, so no group has to fit in a task.
+    Only phrases whose anchor has more than ``most`` variants are compared. Each
+    window is counted by its own 128-bit digest, so no group has to fit in a task.
     """
+    fetched = by_document(found.docs, found.unclear.where(F.exists("wanted", lambda w: w["variants"] > most)))
     kind = fetched.schema["doc_id"].dataType.simpleString()
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

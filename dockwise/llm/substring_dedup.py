@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh64_intdigest
 
-from dockwise.llm.repeats import by_document, compare_windows, covered, find_repeats, keyed_texts, with_runs
+from dockwise.llm.repeats import compare_windows, covered, find_repeats, keyed_texts, with_runs
 
 WINDOW_WORDS = 35
 SEED_WORDS = 8
@@ -40,7 +40,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, seed:
     """
     docs = keyed_texts(docs, id_col, text_col)
     found = find_repeats(docs, word_symbols, window, seed)
-    matches = compare_windows(by_document(docs, found.unclear), word_symbols, window)
+    matches = compare_windows(found, word_symbols, window)
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

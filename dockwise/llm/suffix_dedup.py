@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockwise.llm.common import stored
 from dockwise.llm.phrases import RunHashes, mixed
-from dockwise.llm.repeats import by_document, compare_windows, covered, find_repeats, keyed_texts, with_runs
+from dockwise.llm.repeats import (Repeats, by_document, compare_windows, covered, find_repeats, keyed_texts,
+                                  with_runs)
 from dockwise.llm.suffix_array import suffix_array
 
 WINDOW_BYTES = 400
@@ -48,9 +48,7 @@ def remove_repeated_strings(docs: DataFrame, window: int = WINDOW_BYTES, id_col:
     """
     docs = keyed_texts(docs, id_col, text_col)
     found = find_repeats(docs, byte_symbols, window, window // 2)
-    fetched = stored(by_document(docs, found.unclear).select("doc_id", "key", "text", "wanted"), "unclear-texts")
-    matches = (sorted_suffixes(fetched, window)
-               .union(compare_windows(fetched, byte_symbols, window, MOST_VARIANTS)))
+    matches = sorted_suffixes(found, window).union(compare_windows(found, byte_symbols, window, MOST_VARIANTS))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,13 +69,15 @@ def remove_repeated_strings(docs: DataFrame, window: int = WINDOW_BYTES, id_col:
         keep, f"doc_id {kind}, kept binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
-def sorted_suffixes(fetched: DataFrame, window: int) -> DataFrame:
+def sorted_suffixes(found: Repeats, window: int) -> DataFrame:
     """Runs (doc_id, key, start, end) whose windows equal a neighbour's prefix in a suffix array."""
-    kind = fetched.schema["doc_id"].dataType.simpleString()
-    parts = (fetched.select("doc_id", "key", F.encode("text", "utf-8").alias("data"), F.explode("wanted").alias("w"))
-             .where(F.col("w.variants") <= MOST_VARIANTS)
-             .select("doc_id", "key", "w.anchor", "w.first", "w.windows", "w.once",
-                     F.substring("data", F.col("w.first") + 1, F.col("w.windows") + (window - 1)).alias("part")))
+    kind = found.docs.schema["doc_id"].dataType.simpleString()
+    few = F.filter("wanted", lambda w: w["variants"] <= MOST_VARIANTS)
+    data = F.encode("text", "utf-8")
+    parts = (by_document(found.docs, found.unclear)
+             .select("doc_id", "key", F.inline(F.transform(few, lambda w: F.struct(
+                 *[w[c].alias(c) for c in ("anchor", "first", "windows", "once")],
+                 F.substring(data, w["first"] + 1, w["windows"] + (window - 1)).alias("part"))))))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.Table | None = None
