@@ -59,9 +59,11 @@ def find_repeats(docs: DataFrame, symbols: Symbols, window: int, gram: int) -> R
 
     cuts = stored(docs.mapInArrow(cut, f"anchor long, digest long, doc_id {kind}, key long, first int, windows int"),
                   "phrases")
-    shared = (cuts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("digest").alias("low"),
-                                         F.max("digest").alias("high")).where("n > 1"))
-    met = stored(cuts.join(shared.selectExpr("anchor", "low = high as alike"), "anchor"), "shared-phrases")
+    counted = cuts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("digest").alias("low"),
+                                         F.max("digest").alias("high"))
+    # Stored, so that the join shuffles both sides anew and a very frequent anchor can be split over tasks.
+    shared = stored(counted.where("n > 1").selectExpr("anchor", "low = high as alike"), "shared-anchors")
+    met = stored(cuts.join(shared, "anchor"), "shared-phrases")
     differing = met.where("not alike")
     place = F.struct("doc_id", "key", "first", "windows")
     contents = stored(differing.groupBy("anchor", "digest")
@@ -114,7 +116,8 @@ def compare_windows(found: Repeats, symbols: Symbols, window: int, most: int = 0
     rows = fetched.select("doc_id", "key", "text", "wanted").mapInArrow(
         digests, f"a long, b long, doc_id {kind}, key long, start int, once boolean")
     rows = stored(rows, "windows")
-    again = rows.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    again = stored(rows.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("a", "b"),
+                   "repeated-windows")
     return (rows.where("once").join(again, ["a", "b"])
             .select("doc_id", "key", "start", (F.col("start") + window).alias("end")))
 
