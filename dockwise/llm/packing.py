@@ -12,6 +12,8 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import compress, repeat
+from operator import is_
 from zlib import crc32
 
 import numpy as np
@@ -32,32 +34,55 @@ POOLED_SEQUENCES = 64
 class WordIds(dict):
     """Token ids of words as little-endian 32-bit numbers, encoded on first use.
 
-    The tokenizer drops white space and never joins characters across it, so a
-    text's ids are those of its words in a row. At most ``limit`` words are held.
+    The tokenizer drops white space, never joins characters across it and marks
+    the token that ends a run of letters, so a text's ids are those of its words
+    in a row. At most about ``limit`` words are held.
     """
 
-    def __init__(self, path: str, limit: int = 400_000) -> None:
+    def __init__(self, path: str, limit: int = 1_000_000) -> None:
         super().__init__()
         self.tokenizer, self.limit = Tokenizer.from_file(path), limit
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= self.limit:
-            self.clear()
-        if word[-1:] in b".," and word[-2:-1].isalpha():  # a letter and a mark never share a token
-            ids = self[word[:-1]] + self[word[-1:]]
-        else:
-            ids = self._encode(word.decode())
-        self[word] = ids
+        base = _base(word)
+        ids = self[word] = self._encode(word.decode()) if base == word else self[base] + self[word[-1:]]
         return ids
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def text(self, text: str) -> bytes:
-        """Ids of a whole text; one that may hold special tokens, whose case matters, is encoded as it is."""
-        if "<|" in text:
-            return self._encode(text)
-        return b"".join(map(self.__getitem__, text.encode().lower().split()))
+    def learn(self, words: set[bytes]) -> None:
+        """Encode the new words made of letters only, many in one call."""
+        if len(self) >= self.limit:
+            self.clear()
+        new = [w for w in set(map(_base, words)).difference(self) if w.decode().isalpha()]
+        for at in range(0, len(new), 1000):
+            part = new[at:at + 1000]
+            ids = self._encode(b" ".join(part).decode())
+            stops = (np.flatnonzero(self.ends[np.frombuffer(ids, "<u4")]) + 1) * 4
+            if len(stops) == len(part):  # else some letter is lower-cased to more than letters
+                stops = stops.tolist()
+                self.update(zip(part, (ids[i:j] for i, j in zip([0, *stops], stops))))
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Ids of whole texts. One that may hold special tokens, whose case matters, is encoded as it is."""
+        split = [None if "<|" in text else text.encode().lower().split() for text in texts]
+        known = [list(map(self.get, words or ())) for words in split]
+        self.learn({w for words, ids in zip(split, known) if None in ids
+                    for w in compress(words, map(is_, ids, repeat(None)))})
+        for text, words, ids in zip(texts, split, known):
+            if words is None:
+                yield self._encode(text)
+            else:
+                yield b"".join([self[w] if i is None else i for w, i in zip(words, ids)] if None in ids else ids)
+
+
+def _base(word: bytes) -> bytes:
+    """The word without a full stop or comma after a letter, with which it never shares a token."""
+    return word[:-1] if word[-1:] in b".," and word[-2:-1].isalpha() else word
 
 
 @lru_cache(maxsize=1)
@@ -81,8 +106,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, length: int
         encoder = word_ids(path)
         for batch in batches:
             rows, parts = [], []
-            for i, text in enumerate(batch.column(1)):
-                ids = encoder.text(text.as_py()) + end
+            for i, ids in enumerate(encoder.encode(batch.column(1).to_pylist())):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), width)):
                     part = ids[at:at + width]
                     rows.append((i, piece, at // 4, len(part) // 4, crc32(part)))

@@ -142,9 +142,11 @@ def test_lower_bound_is_one():
 def test_word_ids_equal_those_of_the_whole_text():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     encoder, whole = packing.WordIds(path, limit=50), Tokenizer.from_file(path)
-    for text in ["It's 5.5 km... OK., end.", "A\u0301 \u0301b İstanbul ΣΑΣ ẞ", "x\u00a0y\u2003z\x1cq", "don'T, <|ENDOFTEXT|> <|endoftext|>",
-                 "a.b,c .,. 'S ,", "日本語。 12a3 —dash—"]:
-        assert np.frombuffer(encoder.text(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    texts = ["It's 5.5 km... OK., end.", "A\u0301 \u0301b İstanbul ΣΑΣ ẞ", "x\u00a0y\u2003z\x1cq", "don'T, <|ENDOFTEXT|> <|endoftext|>",
+             "a.b,c .,. 'S ,", "日本語。 12a3 —dash—", "İ İstanbul. plain words, ǅ ŉ"]
+    for group in (texts, texts[:3], texts[-1:]):
+        for text, ids in zip(group, encoder.encode(group), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("rows", [1500, 7])
