@@ -221,8 +221,10 @@ def analyse_features(df: DataFrame, label: str, candidates: list[str] = CANDIDAT
     present = labelled.agg(*[F.count(c).alias(c) for c in candidates]).first()
     kept = [c for c in candidates if present[c] > 0]
     complete = labelled.dropna(subset=kept) if kept else labelled.limit(0)
-    scores = anova_f_scores(complete, label, kept) if kept else {}
-    ranking = rank_features(scores, kept) if kept else []
+    if not kept or complete.isEmpty():
+        return Analysis([], candidates, [])
+    scores = anova_f_scores(complete, label, kept)
+    ranking = rank_features(scores, kept)
     return Analysis(ranking, candidates, kept)
 
 

@@ -127,12 +127,16 @@ def train_job(spark: SparkSession, readings: DataFrame, stations: DataFrame, as_
         train = prepared(train_rows, state, keep).persist()
         test = prepared(test_rows, state, keep).persist()
         try:
-            grid = grid_search(train, parallelism=parallelism) if tune else [(model.DEFAULT, float("nan"), True)]
-            best = next(s for s, _, chosen in grid if chosen)
-            final, curve, best_round, stop_round = early_stopped(train, best)
+            if tune:
+                grid = grid_search(train, parallelism=parallelism)
+                best = next(s for s, _, chosen in grid if chosen)
+                final, curve, best_round, stop_round = early_stopped(train, best)
+            else:  # one fit with the default settings, without tuning and fold scores
+                grid, best, curve = [], model.DEFAULT, []
+                final, best_round, stop_round = model.fit(train, best), best.n_rounds, best.n_rounds
             scored = model.predict(final, test)
             m = metrics.accuracy_logloss(scored, "label", "prediction", list(model.PROB_COLUMNS)).first()
-            folds = cv_accuracy(train, best, 5, parallelism)
+            folds = cv_accuracy(train, best, 5, parallelism) if tune else []
             n_train, n_test = train.count(), test.count()
             mean = sum(folds) / len(folds) if folds else float("nan")
             std = math.sqrt(sum((a - mean) ** 2 for a in folds) / len(folds)) if folds else float("nan")
@@ -176,7 +180,7 @@ def save_run(spark: SparkSession, store_root: str, models, state: prep.PrepState
         .coalesce(1).write.mode("overwrite").parquet(f"{path}/metrics")
     spark.createDataFrame(model.importances(models, state.selected), "feature string, importance double") \
         .coalesce(1).write.mode("overwrite").parquet(f"{path}/importance")
-    meta = {"model_type": "one-vs-rest gradient-boosted trees", "version": MODEL_VERSION,
+    meta = {"model_type": "one-vs-rest gradient-boosted trees", "version": MODEL_VERSION, "tuned": bool(grid),
             "trained_at": trained_at.isoformat(), "n_features": len(state.selected),
             "feature_order": state.selected, "classes": list(model.CLASSES),
             "params": {"max_depth": best.max_depth, "learning_rate": best.learning_rate,

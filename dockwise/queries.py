@@ -467,34 +467,24 @@ def _model_store(spark: SparkSession, folder: str) -> str:
 
 
 def trained_bundle(spark: SparkSession, folder: str) -> training.Bundle:
-    """The newest complete model trained on these tables, training one first
-    when there is none."""
+    """The newest complete model saved for these tables. When there is none, one
+    is fitted with the default settings, without tuning."""
     _ready(spark)
     store = _model_store(spark, folder)
     path = training.latest_run(spark, store)
     if path is None:
         path = training.train_job(spark, _readings(spark, folder), _stations(spark, folder),
-                                  HISTORY_AS_OF, store).run_path
+                                  HISTORY_AS_OF, store, tune=False).run_path
     return training.Bundle.load(spark, path)
 
 
 def training_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Metrics of the trained classifier (accuracy, log loss, five-fold
-    accuracy, row counts)."""
-    return trained_bundle(spark, folder).table(spark, "metrics")
-
-
-def grid_search(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean fold accuracy of the five boosting settings and the chosen one."""
-    return trained_bundle(spark, folder).table(spark, "grid")
-
-
-def cv_accuracy(spark: SparkSession, folder: str) -> DataFrame:
-    """Five expanding-fold accuracies of the chosen settings, mean and std."""
-    folds = trained_bundle(spark, folder).table(spark, "cv")
-    summary = folds.agg(F.lit("mean").alias("name"), F.avg("value").alias("value")).unionByName(
-        folds.agg(F.lit("std").alias("name"), F.stddev_pop("value").alias("value")))
-    return folds.unionByName(summary)
+    """Tune, train, evaluate and save the classifier on the tables as they are
+    now; returns its metrics (accuracy, log loss, fold accuracy, row counts)."""
+    _ready(spark)
+    run = training.train_job(spark, _readings(spark, folder), _stations(spark, folder), HISTORY_AS_OF,
+                             _model_store(spark, folder))
+    return spark.createDataFrame(list(run.metrics.items()), "metric string, value double")
 
 
 def model_importance(spark: SparkSession, folder: str) -> DataFrame:
@@ -509,7 +499,7 @@ def model_importance(spark: SparkSession, folder: str) -> DataFrame:
 def score_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Class and probabilities for every reading of the last 12 hours."""
     bundle = trained_bundle(spark, folder)
-    rows = inference.scoring_features(_readings(spark, folder), _stations(spark, folder), HISTORY_AS_OF)
+    rows = inference.scoring_rows(_readings(spark, folder), _stations(spark, folder), HISTORY_AS_OF)
     return inference.score_rows(bundle, rows, ["id", "station_id"])
 
 
@@ -530,7 +520,7 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     model.save(bundle.models, f"{copy}/model")
     bundle.state.save(spark, f"{copy}/prep")
     reloaded = training.Bundle.load(spark, copy)
-    rows = inference.scoring_features(_readings(spark, folder), _stations(spark, folder), HISTORY_AS_OF)
+    rows = inference.scoring_rows(_readings(spark, folder), _stations(spark, folder), HISTORY_AS_OF)
     a = inference.score_rows(bundle, rows, ["id", "station_id"])
     b = inference.score_rows(reloaded, rows, ["id"]).select(
         "id", *[F.col(c).alias(f"_r_{c}") for c in ["prediction", *model.PROB_COLUMNS]])
@@ -577,10 +567,11 @@ def preprocess_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preprocess_apply(spark: SparkSession, folder: str) -> DataFrame:
-    """Recent readings prepared with the saved preprocessing state."""
-    bundle = trained_bundle(spark, folder)
-    rows = inference.scoring_features(_readings(spark, folder), _stations(spark, folder), HISTORY_AS_OF)
-    return prep.apply_prep(rows, bundle.state, ["id", "station_id"])
+    """Recent readings prepared with the state fitted on the training rows."""
+    train = _labelled_split(spark, folder).where(F.col("split") == "train")
+    state = prep.fit_prep(train, training.LABEL)
+    rows = inference.scoring_rows(_readings(spark, folder), _stations(spark, folder), HISTORY_AS_OF)
+    return prep.apply_prep(rows, state, ["id", "station_id"])
 
 
 def latest_features(spark: SparkSession, folder: str) -> DataFrame:
