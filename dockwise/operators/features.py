@@ -153,6 +153,18 @@ def series_features(df: DataFrame, block_rows: int = 65536, chunk_seconds: int =
     return step2.where(~F.col("_context")).drop("_pos", "_block", "_context")
 
 
+def row_features(observations: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Add ``availability_ratio`` (unless present) and the features that depend
+    on their own row only: calendar, capacity and interaction. No shuffle."""
+    df = observations
+    if "availability_ratio" not in df.columns:
+        df = df.withColumn("availability_ratio",
+                           availability_ratio(F.col("num_bikes_available"), F.col("capacity")))
+    df = df.withColumns(calendar_columns(F.col("recorded_at"), tz))
+    df = df.withColumns(capacity_columns(df))
+    return df.withColumns(interaction_columns(df))
+
+
 def all_features(observations: DataFrame, tz: str = "UTC", block_rows: int = 65536,
                  chunk_seconds: int = 3600) -> DataFrame:
     """Add ``availability_ratio`` (unless present) and the 51 features.
@@ -160,14 +172,7 @@ def all_features(observations: DataFrame, tz: str = "UTC", block_rows: int = 655
     The input holds one row per reading with the observation columns
     (reading fields plus name, lat, lon, capacity). Rows are unchanged.
     """
-    df = observations
-    if "availability_ratio" not in df.columns:
-        df = df.withColumn("availability_ratio",
-                           availability_ratio(F.col("num_bikes_available"), F.col("capacity")))
-    df = df.withColumns(calendar_columns(F.col("recorded_at"), tz))
-    df = df.withColumns(capacity_columns(df))
-    df = df.withColumns(interaction_columns(df))
-    df = series_features(df, block_rows, chunk_seconds)
+    df = series_features(row_features(observations, tz), block_rows, chunk_seconds)
     base = [c for c in observations.columns if c not in FEATURES]
     if "availability_ratio" not in base:
         base.append("availability_ratio")

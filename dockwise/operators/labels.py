@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockwise.functions.availability import availability_class, availability_ratio
-from dockwise.functions.times import interval
+from dockwise.functions.times import interval, ts_lit
 from dockwise.operators.history import dedupe_readings, latest_by, lookback_filter, DAY
 from dockwise.schemas import READING_COLUMNS
 
@@ -139,7 +139,12 @@ def label_coverage(labelled: DataFrame) -> DataFrame:
 
 def training_label_coverage(readings: DataFrame, stations: DataFrame, as_of,
                             days_back: float = 30) -> DataFrame:
-    labels = future_label_asof(readings, stations)
+    """Coverage over the last ``days_back`` days. Only those readings, and the
+    ones that can still label them, are read."""
+    ahead = HORIZON_SECONDS + TOLERANCE_SECONDS
+    end = ts_lit(as_of)
+    window = lookback_filter(readings, end + interval(ahead), days_back * DAY + ahead)
+    labels = future_label_asof(window, stations)
     return label_coverage(lookback_filter(labels, as_of, days_back * DAY))
 
 

@@ -11,15 +11,16 @@ running totals, so no task ever sorts a whole column.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dockwise.operators.features import FEATURES
 from dockwise.operators.positions import ordered_positions, running_total
+from dockwise.session import materialize
 
 # Numeric observation columns filled with their median.
 MEDIAN_COLUMNS = ["num_bikes_available", "num_docks_available", "is_installed", "is_renting",
@@ -39,53 +40,87 @@ ALIGN_DEFAULTS = [(("ratio", "avg", "utilization"), 0.5), (("sin", "cos"), 0.0),
 
 # Quantiles ------------------------------------------------------------------
 
-def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> dict[str, list[float | None]]:
-    """Linearly interpolated quantiles (position p * (n - 1) among the sorted
-    non-null values) of each column, exactly.
+def _ranked_counts(df: DataFrame, columns: list[str]) -> tuple[DataFrame, dict[str, int]]:
+    """(column_name, value, n, lo) with ``lo`` the rank of the value's first row
+    in its sorted column, and the number of non-null values per column.
 
-    Values are reduced to (column, value, count) with map-side combining, the
-    counts get a running total over (column, value) in bounded tasks, and only
-    the few values at the needed ranks come back to the driver.
+    Values are reduced to counts with map-side combining, and the counts get a
+    running total over (column, value) in bounded tasks.
     """
-    if not columns:
-        return {}
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
         for c in columns])).alias("v")).select("v.*").where(F.col("value").isNotNull())
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    ranked = running_total(counts, ["column_name", "value"], "n", "_before")
-    per_col = ranked.groupBy("column_name").agg(F.min("_before").alias("_start"),
-                                                F.sum("n").alias("_total"))
-    cum = (ranked.join(per_col, "column_name")
-           .select("column_name", "value", "n", "_total",
-                   (F.col("_before") - F.col("_start")).alias("_lo")))
-    totals = {r["column_name"]: int(r["_total"]) for r in per_col.collect()}
-    wanted = []
-    for c, n in totals.items():
-        for p in probs:
-            h = p * (n - 1)
-            wanted += [(c, int(math.floor(h))), (c, int(math.ceil(h)))]
+    ranked = materialize(running_total(counts, ["column_name", "value"], "n", "_before"))
+    per_col = ranked.groupBy("column_name").agg(F.min("_before").alias("_start"), F.sum("n").alias("total"))
+    totals = {r["column_name"]: int(r["total"]) for r in per_col.collect()}
+    # One row per column, so broadcasting it is safe.
+    cum = ranked.join(F.broadcast(per_col), "column_name").select(
+        "column_name", "value", "n", (F.col("_before") - F.col("_start")).alias("lo"))
+    return cum, totals
+
+
+def _values_at(cum: DataFrame, wanted: set[tuple[str, int]]) -> dict[tuple[str, int], float]:
+    """The value at each wanted (column, rank): a few per column."""
     if not wanted:
-        return {c: [None] * len(probs) for c in columns}
-    spark = df.sparkSession
-    ranks = spark.createDataFrame(wanted, "column_name string, rank long").distinct()
+        return {}
+    ranks = F.broadcast(cum.sparkSession.createDataFrame(sorted(wanted), "column_name string, rank long"))
     hits = (cum.join(ranks, "column_name")
-            .where((F.col("rank") >= F.col("_lo")) & (F.col("rank") < F.col("_lo") + F.col("n")))
+            .where((F.col("rank") >= F.col("lo")) & (F.col("rank") < F.col("lo") + F.col("n")))
             .select("column_name", "rank", "value").collect())
-    at = {(r["column_name"], r["rank"]): r["value"] for r in hits}
-    out: dict[str, list[float | None]] = {}
+    return {(r["column_name"], r["rank"]): r["value"] for r in hits}
+
+
+def _ranks(p: float, n: int) -> tuple[int, int]:
+    return math.floor(p * (n - 1)), math.ceil(p * (n - 1))
+
+
+def _quantile(p: float, n: int, value_at: Callable[[int], float]) -> float:
+    lo, hi = _ranks(p, n)
+    return value_at(lo) + (p * (n - 1) - lo) * (value_at(hi) - value_at(lo))
+
+
+def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> dict[str, list[float | None]]:
+    """Exact quantiles (linear interpolation, nulls ignored) of each column;
+    None for a column without values."""
+    if not columns:
+        return {}
+    cum, totals = _ranked_counts(df, columns)
+    at = _values_at(cum, {(c, r) for c, n in totals.items() for p in probs for r in _ranks(p, n)})
+    return {c: [_quantile(p, totals[c], lambda r: at[c, r]) if c in totals else None for p in probs]
+            for c in columns}
+
+
+def fit_numeric(df: DataFrame, columns: list[str]) -> tuple[dict[str, float | None], dict[str, tuple[float, float]]]:
+    """Medians for imputation, and centre and scale of the imputed columns,
+    from one pass over the values.
+
+    Filling nulls puts copies of the median in the middle of the sorted column,
+    so a rank of the imputed column is a rank of the original one, or the median.
+    """
+    rows = df.count()
+    cum, totals = _ranked_counts(df, columns)
+
+    def original(c: str, rank: int) -> int | None:
+        middle, filled = (totals[c] - 1) // 2, rows - totals[c]
+        if rank <= middle:
+            return rank
+        return None if rank <= middle + filled else rank - filled
+
+    wanted = {(c, r) for c, n in totals.items() for r in _ranks(0.5, n)}
+    wanted |= {(c, original(c, r)) for c in totals for p in (0.25, 0.5, 0.75) for r in _ranks(p, rows)}
+    at = _values_at(cum, {(c, r) for c, r in wanted if r is not None})
+    medians: dict[str, float | None] = {}
+    scaler = {}
     for c in columns:
-        n = totals.get(c, 0)
-        vals = []
-        for p in probs:
-            if n == 0:
-                vals.append(None)
-                continue
-            h = p * (n - 1)
-            lo, hi = int(math.floor(h)), int(math.ceil(h))
-            vals.append(at[(c, lo)] + (h - lo) * (at[(c, hi)] - at[(c, lo)]))
-        out[c] = vals
-    return out
+        if c not in totals:
+            medians[c], scaler[c] = None, (0.0, 1.0)
+            continue
+        median = medians[c] = _quantile(0.5, totals[c], lambda r: at[c, r])
+        q25, q50, q75 = (_quantile(p, rows, lambda r: median if original(c, r) is None else at[c, original(c, r)])
+                         for p in (0.25, 0.5, 0.75))
+        scaler[c] = (q50, (q75 - q25) or 1.0)
+    return medians, scaler
 
 
 # Imputation -----------------------------------------------------------------
@@ -308,29 +343,19 @@ class PrepState:
                    {r["feature"]: r["f_score"] for r in sel})
 
 
-NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
-                 T.DecimalType)
-
-
-def numeric_candidates(df: DataFrame, exclude: list[str]) -> list[str]:
-    return [f.name for f in df.schema.fields
-            if isinstance(f.dataType, NUMERIC_TYPES) and f.name not in exclude]
-
-
 def fit_prep(train: DataFrame, label: str, k: int = 30, use_scaling: bool = True) -> PrepState:
     """Fit imputation, codes, scaling and selection on the training rows."""
     spark = train.sparkSession
     numeric = [c for c in CANDIDATES if c not in TEXT_FEATURES]
-    medians = fit_medians(train, numeric)
+    medians, scaler = fit_numeric(train, numeric)
     mode = fit_mode(train, "name") if "name" in train.columns else UNKNOWN_NAME
     codes_df = fit_codes(train, "dow_hour_interaction")
     codes = sorted((r["value"], r["code"]) for r in codes_df.collect())
     coded = apply_codes(apply_medians(train, medians), "dow_hour_interaction",
-                        spark.createDataFrame(codes, "value string, code int"),
+                        F.broadcast(spark.createDataFrame(codes, "value string, code int")),
                         "dow_hour_interaction_code", len(codes))
     coded = coded.withColumn("dow_hour_interaction", F.col("dow_hour_interaction_code").cast("double"))
-    scaled_cols = numeric if use_scaling else []
-    scaler = fit_scaler(coded, scaled_cols) if scaled_cols else {}
+    scaler = scaler if use_scaling else {}
     prepared = apply_scaler(coded, scaler)
     analysis = analyse_features(prepared, label)
     chosen = [f for f, _, _ in select_k_best(analysis, k)]
@@ -344,7 +369,8 @@ def apply_prep(df: DataFrame, state: PrepState, keep: list[str]) -> DataFrame:
     out = apply_medians(df, state.medians)
     if "name" in out.columns:
         out = apply_mode(out, "name", state.name_mode)
-    codes = spark.createDataFrame(state.dow_hour_codes, "value string, code int")
+    # At most one code per weekday and hour, so broadcasting them is safe.
+    codes = F.broadcast(spark.createDataFrame(state.dow_hour_codes, "value string, code int"))
     out = apply_codes(out, "dow_hour_interaction", codes, "_dow_code", len(state.dow_hour_codes))
     out = out.withColumn("dow_hour_interaction", F.col("_dow_code").cast("double")).drop("_dow_code")
     out = apply_scaler(out, state.scaler)

@@ -33,23 +33,24 @@ MODEL_VERSION = "1"
 STOP_SLICE = 0.1
 
 
-def labelled_features(readings: DataFrame, stations: DataFrame, as_of, days_back: float = 30) -> DataFrame:
-    """All features on the full 30-day series, the current class, and the
-    as-of future label (null when no reading follows six hours later)."""
-    obs = training_observations(readings, stations, as_of, days_back)
-    feats = all_features(obs).withColumn(
-        "availability_target_current",
-        availability_class(F.col("num_bikes_available"), F.col("capacity")))
+def split_labels(readings: DataFrame, stations: DataFrame, as_of, days_back: float = 30,
+                 test_size: float = 0.2) -> DataFrame:
+    """Readings of the window that have a future label, with it, ``position``
+    and ``split`` (train, gap, test). No features are computed."""
     window = lookback_filter(readings, as_of, days_back * DAY)
-    labels = future_label_asof(window, stations).select("id", LABEL)
-    return feats.join(labels, "id", "left")
+    labelled = future_label_asof(window, stations).where(F.col(LABEL).isNotNull())
+    return holdout_split(labelled, test_size)
 
 
 def split_rows(readings: DataFrame, stations: DataFrame, as_of, days_back: float = 30,
                test_size: float = 0.2) -> DataFrame:
-    """Labelled rows with ``position`` and ``split`` (train, gap, test)."""
-    labelled = labelled_features(readings, stations, as_of, days_back).where(F.col(LABEL).isNotNull())
-    return holdout_split(labelled, test_size)
+    """The rows of ``split_labels`` with all features, computed on the full
+    series before unlabelled rows go, and the current class."""
+    feats = all_features(training_observations(readings, stations, as_of, days_back)).withColumn(
+        "availability_target_current",
+        availability_class(F.col("num_bikes_available"), F.col("capacity")))
+    split = split_labels(readings, stations, as_of, days_back, test_size)
+    return feats.join(split.select("id", LABEL, "position", "split"), "id")
 
 
 def prepared(rows: DataFrame, state: prep.PrepState, keep: list[str]) -> DataFrame:
@@ -70,7 +71,7 @@ def _fold_jobs(train: DataFrame, k: int, settings_list: list[model.BoostSettings
     for s in settings_list:
         for i in range(k):
             fold = folds.where(F.col("fold") == i)
-            jobs.append((fold.where(F.col("role") == "train"), s, None))
+            jobs.append((fold.where(F.col("role") == "train"), s))
             evals.append((s, i, fold.where(F.col("role") == "validate")))
     return folds, jobs, evals
 
@@ -101,19 +102,20 @@ def cv_accuracy(train: DataFrame, settings: model.BoostSettings, k: int = 5,
         folds.unpersist()
 
 
-def early_stopped(train: DataFrame, settings: model.BoostSettings) -> tuple[list, list[tuple[int, float]], int, int]:
-    """Fit on all but the latest slice of the training rows, follow the
-    slice's multiclass log loss round by round, and refit on all training
-    rows with the best number of rounds. Returns (models, curve, best, stop)."""
-    n = train.count()
-    cut = int(math.floor(n * (1 - STOP_SLICE)))
-    head = train.where(F.col("position") < cut)
-    tail = train.where(F.col("position") >= cut)
-    probe = model.fit(head, settings)
-    curve = model.round_losses(probe, tail)
-    best, stop = model.stopping_round(curve)
-    final = model.fit(train, settings, rounds=max(best, 1))
-    return final, curve, best, stop
+def with_watched(train: DataFrame) -> DataFrame:
+    """Mark the latest slice of the training rows (``watched``), on which early
+    stopping follows the loss."""
+    last = train.agg(F.max("position")).first()[0] or 0
+    return train.withColumn("watched", F.col("position") >= math.floor((last + 1) * (1 - STOP_SLICE)))
+
+
+def early_stopped(train: DataFrame, settings: model.BoostSettings) -> tuple[list, list[tuple[int, float]]]:
+    """Fit on all but the latest slice of the training rows until the loss on
+    that slice stops falling. Returns the models and the slice's multiclass log
+    loss after each round."""
+    rows = with_watched(train)
+    models = model.fit(rows, settings, watch="watched")
+    return models, model.round_losses(models, rows.where("watched"))
 
 
 def train_job(spark: SparkSession, readings: DataFrame, stations: DataFrame, as_of, store_root: str,
@@ -130,10 +132,10 @@ def train_job(spark: SparkSession, readings: DataFrame, stations: DataFrame, as_
             if tune:
                 grid = grid_search(train, parallelism=parallelism)
                 best = next(s for s, _, chosen in grid if chosen)
-                final, curve, best_round, stop_round = early_stopped(train, best)
+                final, curve = early_stopped(train, best)
             else:  # one fit with the default settings, without tuning and fold scores
                 grid, best, curve = [], model.DEFAULT, []
-                final, best_round, stop_round = model.fit(train, best), best.n_rounds, best.n_rounds
+                final = model.fit(with_watched(train), best, watch="watched")
             scored = model.predict(final, test)
             m = metrics.accuracy_logloss(scored, "label", "prediction", list(model.PROB_COLUMNS)).first()
             folds = cv_accuracy(train, best, 5, parallelism) if tune else []
@@ -143,8 +145,7 @@ def train_job(spark: SparkSession, readings: DataFrame, stations: DataFrame, as_
             results = {"accuracy": float(m["accuracy"]), "log_loss": float(m["log_loss"]),
                        "cv_accuracy_mean": mean, "cv_accuracy_std": std,
                        "n_train": float(n_train), "n_test": float(n_test)}
-            run_path = save_run(spark, store_root, final, state, best, grid, folds, curve,
-                                best_round, stop_round, results)
+            run_path = save_run(spark, store_root, final, state, best, grid, folds, curve, results)
         finally:
             train.unpersist()
             test.unpersist()
@@ -160,8 +161,8 @@ _RUNS = T.StructType([T.StructField("run_id", T.StringType()), T.StructField("pa
 
 
 def save_run(spark: SparkSession, store_root: str, models, state: prep.PrepState,
-             best: model.BoostSettings, grid, folds: list[float], curve, best_round: int,
-             stop_round: int, results: dict[str, float]) -> str:
+             best: model.BoostSettings, grid, folds: list[float], curve,
+             results: dict[str, float]) -> str:
     trained_at = dt.datetime.now(dt.timezone.utc)
     run_id = f"{trained_at.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
     path = f"{store_root.rstrip('/')}/runs/{run_id}"
@@ -173,8 +174,7 @@ def save_run(spark: SparkSession, store_root: str, models, state: prep.PrepState
     ).coalesce(1).write.mode("overwrite").parquet(f"{path}/grid")
     spark.createDataFrame([(f"fold_{i}", a) for i, a in enumerate(folds)], "name string, value double") \
         .coalesce(1).write.mode("overwrite").parquet(f"{path}/cv")
-    spark.createDataFrame([(r, v, r <= stop_round) for r, v in curve],
-                          "round int, log_loss double, evaluated boolean") \
+    spark.createDataFrame(curve, "round int, log_loss double") \
         .coalesce(1).write.mode("overwrite").parquet(f"{path}/curve")
     spark.createDataFrame(list(results.items()), "metric string, value double") \
         .coalesce(1).write.mode("overwrite").parquet(f"{path}/metrics")
@@ -184,7 +184,7 @@ def save_run(spark: SparkSession, store_root: str, models, state: prep.PrepState
             "trained_at": trained_at.isoformat(), "n_features": len(state.selected),
             "feature_order": state.selected, "classes": list(model.CLASSES),
             "params": {"max_depth": best.max_depth, "learning_rate": best.learning_rate,
-                       "n_rounds": best_round, "stopped_at": stop_round, "subsample": best.subsample,
+                       "n_rounds": [m.getNumTrees for m in models], "subsample": best.subsample,
                        "colsample": best.colsample, "seed": best.seed}}
     spark.createDataFrame([(json_dumps(meta),)], "meta string").coalesce(1) \
         .write.mode("overwrite").text(f"{path}/meta")

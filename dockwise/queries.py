@@ -22,7 +22,7 @@ from dockwise.functions.times import HISTORY_AS_OF, minus, ts_lit
 from dockwise.operators import (board, dimension, features, forecasts, history, labels, metrics, model,
                                 prep, quality, splits)
 from dockwise.plans import export, inference, payload_ingest, refresh, training
-from dockwise.session import stable_folder, use_utc, work_folder
+from dockwise.session import materialize, stable_folder, use_utc, work_folder
 from dockwise.sources import feeds, payloads, tables
 from dockwise.sources.batches import BatchStore
 
@@ -157,9 +157,13 @@ def all_features(spark: SparkSession, folder: str) -> DataFrame:
     return features.all_features(obs)
 
 
+def _row_features(spark: SparkSession, folder: str) -> DataFrame:
+    return features.row_features(training_observations(spark, folder))
+
+
 def calendar_features(spark: SparkSession, folder: str) -> DataFrame:
     """Calendar, peak-hour, cyclical and day-hour key features."""
-    return all_features(spark, folder).select("id", *features.CALENDAR_FEATURES)
+    return _row_features(spark, folder).select("id", *features.CALENDAR_FEATURES)
 
 
 def capacity_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,12 +172,12 @@ def capacity_features(spark: SparkSession, folder: str) -> DataFrame:
             "availability_ratio", "availability_ratio_squared", "availability_ratio_cubed",
             "availability_ratio_log", "availability_ratio_sqrt", "station_reliability",
             "operational_score"]
-    return all_features(spark, folder).select("id", *cols)
+    return _row_features(spark, folder).select("id", *cols)
 
 
 def interaction_features(spark: SparkSession, folder: str) -> DataFrame:
     """Products of hour, weekday, weekend, capacity and coordinates."""
-    return all_features(spark, folder).select("id", *features.INTERACTION_FEATURES)
+    return _row_features(spark, folder).select("id", *features.INTERACTION_FEATURES)
 
 
 def lag_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -387,17 +391,23 @@ FOLDS = 3
 
 def _labelled_split(spark: SparkSession, folder: str) -> DataFrame:
     _ready(spark)
-    return training.split_rows(_readings(spark, folder), _stations(spark, folder), HISTORY_AS_OF)
+    # Fitting reads these rows several times.
+    return materialize(training.split_rows(_readings(spark, folder), _stations(spark, folder), HISTORY_AS_OF))
+
+
+def _label_split(spark: SparkSession, folder: str) -> DataFrame:
+    _ready(spark)
+    return training.split_labels(_readings(spark, folder), _stations(spark, folder), HISTORY_AS_OF)
 
 
 def holdout_split(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled rows split 80/20 by time with a one-horizon gap."""
-    return _labelled_split(spark, folder).select("id", "position", "split")
+    return _label_split(spark, folder).select("id", "position", "split")
 
 
 def expanding_folds(spark: SparkSession, folder: str) -> DataFrame:
     """Three expanding time folds over the training rows."""
-    train_rows = _labelled_split(spark, folder).where(F.col("split") == "train")
+    train_rows = _label_split(spark, folder).where(F.col("split") == "train")
     return splits.expanding_folds(train_rows, FOLDS).select("fold", "id", "role")
 
 
@@ -416,7 +426,7 @@ def impute_mode(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Names and day-hour keys replaced by their rank among sorted values."""
-    feats = all_features(spark, folder)
+    feats = _row_features(spark, folder)
     named = prep.apply_mode(feats, "name", prep.fit_mode(feats, "name"))
     coded = prep.apply_codes(named, "name", prep.fit_codes(named, "name"), "name_code")
     coded = prep.apply_codes(coded, "dow_hour_interaction",
@@ -547,16 +557,13 @@ def train_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def early_stopping(spark: SparkSession, folder: str) -> DataFrame:
-    """Validation multiclass log loss per boosting round on the latest slice
-    of the training rows, with the best round and the round training stops."""
+    """Multiclass log loss after each boosting round on the latest slice of the
+    training rows, up to the round where the fit stopped, with the best round."""
     train, _, _ = _default_split(spark, folder)
-    n = train.count()
-    cut = int(n * (1 - training.STOP_SLICE))
-    probe = model.fit(train.where(F.col("position") < cut), model.DEFAULT)
-    curve = model.round_losses(probe, train.where(F.col("position") >= cut))
-    best, stop = model.stopping_round(curve)
-    rows = [(r, loss, r == best, r <= stop) for r, loss in curve]
-    return spark.createDataFrame(rows, "round int, log_loss double, best boolean, evaluated boolean")
+    _, curve = training.early_stopped(train, model.DEFAULT)
+    best = min(curve, key=lambda step: (step[1], step[0]))[0]
+    return spark.createDataFrame([(r, loss, r == best) for r, loss in curve],
+                                 "round int, log_loss double, best boolean")
 
 
 def preprocess_fit(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,10 +43,31 @@ def test_grid_search_picks_first_best_and_folds_are_ordered(planted):
     assert next(s for s, m, _ in result if m == best) == next(s for s, _, c in result if c)
 
 
-def test_stopping_round_patience():
-    curve = [(1, 1.0), (2, 0.9), (3, 0.95)] + [(r, 0.96) for r in range(4, 30)]
-    assert model.stopping_round(curve, patience=20) == (2, 22)
-    assert model.stopping_round([(1, 1.0), (2, 0.5)], patience=20) == (2, 2)
+def test_fit_stops_when_the_watched_loss_stops_falling(planted):
+    models, curve = training.early_stopped(planted, model.BoostSettings(5, 0.5, 60))
+    rounds = max(m.getNumTrees for m in models)
+    assert rounds < 60 and [r for r, _ in curve] == list(range(1, rounds + 1))
+    assert curve[-1][1] < curve[0][1]
+
+
+def test_refit_gives_the_same_scores(planted):
+    settings = model.BoostSettings(3, 0.3, 5, subsample=0.8)
+    first, second = ([tuple(r) for r in model.predict(model.fit(rows, settings), planted)
+                      .select("id", *model.PROB_COLUMNS).orderBy("id").collect()]
+                     for rows in (planted, planted.repartition(5)))
+    assert first == second
+
+
+def test_medians_and_scales_of_filled_columns_match_numpy(spark):
+    rng = np.random.default_rng(11)
+    for present, missing in [(9, 0), (10, 3), (7, 6), (4, 9), (1, 2)]:
+        values = rng.integers(0, 50, present).astype(float)
+        rows = [(float(v),) for v in values] + [(None,)] * missing
+        medians, scaler = prep.fit_numeric(spark.createDataFrame(rows, "v double"), ["v"])
+        filled = np.concatenate([values, [np.median(values)] * missing])
+        low, middle, high = np.quantile(filled, [0.25, 0.5, 0.75])
+        assert medians["v"] == np.median(values)
+        assert scaler["v"] == pytest.approx((middle, (high - low) or 1.0))
 
 
 def test_round_losses_match_final_model(planted):
