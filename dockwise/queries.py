@@ -518,7 +518,8 @@ def inference_job(spark: SparkSession, folder: str) -> DataFrame:
     forecast log; returns the appended forecasts."""
     bundle = trained_bundle(spark, folder)
     return inference.run_inference(spark, bundle, _readings(spark, folder), _stations(spark, folder),
-                                   HISTORY_AS_OF, work_folder(spark, "forecast-log"))
+                                   HISTORY_AS_OF, work_folder(spark, "forecast-log"),
+                                   stored=tables.predictions(spark, folder))
 
 
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
