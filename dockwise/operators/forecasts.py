@@ -3,7 +3,9 @@ and backtests against the readings that followed."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockwise.functions.availability import class_label
@@ -51,20 +53,74 @@ def stations_to_rescore(freshness: DataFrame) -> DataFrame:
     return freshness.where(~F.col("fresh")).select("station_id")
 
 
-def forecast_backtest(predictions: DataFrame, readings: DataFrame, stations: DataFrame,
-                      tolerance_seconds: int = TOLERANCE_SECONDS) -> DataFrame:
-    """Each forecast with the class its station showed at the first reading in
-    [prediction_time, prediction_time + tolerance], and whether they agree."""
+def judge_forecasts(predictions: DataFrame, readings: DataFrame, stations: DataFrame,
+                    tolerance_seconds: int = TOLERANCE_SECONDS) -> DataFrame:
+    """``predictions`` with ``realized_class``, the class the station showed at the
+    first reading in [prediction_time, prediction_time + tolerance], and
+    ``correct``, whether it is the predicted one."""
     classed = classify(dedupe_readings(readings), stations).select(
         "station_id", "recorded_at", "id", F.col("availability_target_current").alias("realized_class"))
-    probes = (predictions.select("id", "station_id", "predicted_availability_class", "prediction_time")
-              .withColumn("_lo", F.col("prediction_time"))
+    probes = (predictions.withColumn("_lo", F.col("prediction_time"))
               .withColumn("_hi", F.col("prediction_time") + interval(tolerance_seconds)))
     found = first_in_range(probes.select("station_id", "_lo", "_hi"), classed, "_lo", "_hi",
                            "realized_class", max(tolerance_seconds, 1))
-    out = probes.join(found, ["station_id", "_lo", "_hi"], "left")
-    return out.select("id", "station_id", "predicted_availability_class", "realized_class",
-                      (F.col("predicted_availability_class") == F.col("realized_class")).alias("correct"))
+    return (probes.join(found, ["station_id", "_lo", "_hi"], "left").drop("_lo", "_hi")
+            .withColumn("correct", F.col("predicted_availability_class") == F.col("realized_class")))
+
+
+def forecast_backtest(predictions: DataFrame, readings: DataFrame, stations: DataFrame,
+                      tolerance_seconds: int = TOLERANCE_SECONDS) -> DataFrame:
+    """Each forecast with its realized class and whether they agree."""
+    return judge_forecasts(predictions, readings, stations, tolerance_seconds).select(
+        "id", "station_id", "predicted_availability_class", "realized_class", "correct")
+
+
+def accuracy_by_station(judged: DataFrame, confidence: float = 0.8) -> DataFrame:
+    """Accuracy and log loss of judged forecasts per station and UTC target day.
+
+    The log stores no class probabilities. The predicted class is given
+    ``confidence``, and the two others share the rest.
+    """
+    loss = F.when(F.col("correct"), -math.log(confidence)).otherwise(-math.log((1 - confidence) / 2))
+    return (judged.where(F.col("realized_class").isNotNull())
+            .groupBy("station_id", F.to_date("prediction_time").alias("day"))
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if("correct").alias("n_correct"),
+                 F.avg(F.col("correct").cast("double")).alias("accuracy"), F.avg(loss).alias("log_loss")))
+
+
+def class_as_of(moments: DataFrame, classed: DataFrame) -> DataFrame:
+    """For each distinct (station_id, moment), the class at the station's newest
+    reading up to then, of any age; moments before its first reading are left out.
+
+    Each station's series has one row per time, however many readings share it.
+    """
+    seen = classed.groupBy("station_id", F.col("recorded_at").alias("moment")).agg(
+        F.max_by("availability_target_current", "id").alias("_class"))
+    asked = moments.select("station_id", "moment").distinct().withColumn("_asked", F.lit(True))
+    both = seen.withColumn("_asked", F.lit(False)).unionByName(asked, allowMissingColumns=True)
+    so_far = (Window.partitionBy("station_id").orderBy("moment", "_asked")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    return (both.withColumn("_class", F.last("_class", ignorenulls=True).over(so_far))
+            .where(F.col("_asked") & F.col("_class").isNotNull())
+            .select("station_id", "moment", F.col("_class").alias("class_then")))
+
+
+def forecast_vs_baselines(judged: DataFrame, readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per UTC target day, the accuracy of judged forecasts and of two guesses: the
+    station's class when the forecast was made, and its class 24 hours before
+    the target time. Forecasts that lack either guess don't count."""
+    rows = judged.where(F.col("realized_class").isNotNull()).select(
+        "station_id", "created_at", "prediction_time", "realized_class", "correct",
+        (F.col("prediction_time") - interval(24 * 3600)).alias("_day_before"))
+    moments = rows.select("station_id", F.explode(F.array("created_at", "_day_before")).alias("moment"))
+    then = class_as_of(moments, classify(dedupe_readings(readings), stations))
+    for moment, guess in (("created_at", "_unchanged"), ("_day_before", "_yesterday")):
+        rows = rows.join(then.select("station_id", F.col("moment").alias(moment), F.col("class_then").alias(guess)),
+                         ["station_id", moment])
+    right = {"accuracy": F.col("correct"), "unchanged_accuracy": F.col("_unchanged") == F.col("realized_class"),
+             "yesterday_accuracy": F.col("_yesterday") == F.col("realized_class")}
+    return rows.groupBy(F.to_date("prediction_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), *[F.avg(c.cast("double")).alias(name) for name, c in right.items()])
 
 
 def shape_forecasts(scores: DataFrame, as_of, horizon_seconds: int = HORIZON_SECONDS,
@@ -194,3 +250,37 @@ SELECT count(*) AS n, count(*) FILTER (WHERE correct) AS n_correct,
        avg(CASE WHEN correct THEN -ln(0.8) ELSE -ln(0.1) END) AS log_loss
 FROM k
 """
+
+ACCURACY_BY_STATION_SQL = f"""
+WITH b AS ({_BACKTEST_SQL})
+SELECT b.station_id, CAST(timezone('UTC', p.prediction_time) AS DATE) AS day, count(*) AS n,
+       count(*) FILTER (WHERE b.correct) AS n_correct, avg(CASE WHEN b.correct THEN 1.0 ELSE 0.0 END) AS accuracy,
+       avg(CASE WHEN b.correct THEN -ln(0.8) ELSE -ln(0.1) END) AS log_loss
+FROM b JOIN predictions p ON p.id = b.id WHERE b.realized_class IS NOT NULL GROUP BY 1, 2
+"""
+
+FORECAST_VS_BASELINES_SQL = f"""
+WITH b AS ({_BACKTEST_SQL}),
+o AS (
+  SELECT r.station_id, r.recorded_at, arg_max(
+         CASE WHEN coalesce(s.capacity, 20) = 0 THEN (CASE WHEN r.num_bikes_available > 0 THEN 0 ELSE 2 END)
+              WHEN r.num_bikes_available / coalesce(s.capacity, 20) >= 0.6 THEN 0
+              WHEN r.num_bikes_available / coalesce(s.capacity, 20) >= 0.3 THEN 1 ELSE 2 END, r.id) AS cls
+  FROM station_availability r LEFT JOIN stations s ON s.station_id = r.station_id GROUP BY 1, 2
+),
+f AS (
+  SELECT p.station_id, p.created_at, p.prediction_time, p.prediction_time - INTERVAL 24 HOUR AS day_before,
+         b.realized_class AS cls, b.correct
+  FROM b JOIN predictions p ON p.id = b.id WHERE b.realized_class IS NOT NULL
+),
+g AS (
+  SELECT f.*, u.cls AS unchanged, y.cls AS yesterday
+  FROM f ASOF JOIN o u ON u.station_id = f.station_id AND u.recorded_at <= f.created_at
+         ASOF JOIN o y ON y.station_id = f.station_id AND y.recorded_at <= f.day_before
+)
+SELECT CAST(timezone('UTC', prediction_time) AS DATE) AS day, count(*) AS n,
+       avg(CASE WHEN correct THEN 1.0 ELSE 0.0 END) AS accuracy,
+       avg(CASE WHEN unchanged = cls THEN 1.0 ELSE 0.0 END) AS unchanged_accuracy,
+       avg(CASE WHEN yesterday = cls THEN 1.0 ELSE 0.0 END) AS yesterday_accuracy
+FROM g GROUP BY 1
+"""

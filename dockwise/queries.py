@@ -20,7 +20,7 @@ from dockwise import schemas
 
 from dockwise.functions.times import HISTORY_AS_OF, minus, ts_lit
 from dockwise.operators import (board, dimension, features, forecasts, history, labels, metrics, model,
-                                prep, quality, splits)
+                                nearby, prep, quality, spells, splits)
 from dockwise.plans import export, inference, payload_ingest, refresh, training
 from dockwise.session import materialize, stable_folder, use_utc, work_folder
 from dockwise.sources import feeds, payloads, tables
@@ -37,6 +37,27 @@ def station_board(spark: SparkSession, folder: str) -> DataFrame:
     return board.station_board(tables.stations(spark, folder), tables.availability(spark, folder))
 
 
+# Noon of each day of the stored history.
+PAST_NOONS = [f"2026-03-{day:02d} 12:00:00" for day in range(1, 31)]
+
+
+def board_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The board as it stood at noon of each day of the history."""
+    _ready(spark)
+    return board.board_history(_stations(spark, folder), _readings(spark, folder), PAST_NOONS)
+
+
+def nearest_stocked_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """For each station on the map, the three nearest others that have bikes."""
+    return nearby.nearest_stocked_stations(station_board(spark, folder))
+
+
+def outage_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Spells in which a station had no bikes or no free docks."""
+    _ready(spark)
+    return spells.outage_spells(_readings(spark, folder))
+
+
 def _readings(spark: SparkSession, folder: str) -> DataFrame:
     return tables.availability(spark, folder)
 
@@ -241,6 +262,23 @@ def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
                                        _stations(spark, folder))
 
 
+def _judged_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    _ready(spark)
+    return forecasts.judge_forecasts(tables.predictions(spark, folder), _readings(spark, folder),
+                                     _stations(spark, folder))
+
+
+def forecast_accuracy_by_station(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy and log loss of stored forecasts per station and day."""
+    return forecasts.accuracy_by_station(_judged_forecasts(spark, folder))
+
+
+def forecast_vs_baselines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, stored forecasts against two guesses that need no model."""
+    return forecasts.forecast_vs_baselines(_judged_forecasts(spark, folder), _readings(spark, folder),
+                                           _stations(spark, folder))
+
+
 def _judged(spark: SparkSession, folder: str) -> DataFrame:
     return forecast_backtest(spark, folder).where("realized_class IS NOT NULL")
 

@@ -1,5 +1,7 @@
+import pytest
+
 from dockwise import queries
-from dockwise.operators import board
+from dockwise.operators import board, nearby
 
 from oracle import assert_same
 
@@ -12,3 +14,24 @@ def test_station_board_odd_rows(spark, odd_dir):
     df = queries.station_board(spark, odd_dir)
     assert_same(df, odd_dir, board.STATION_BOARD_SQL)
     assert df.count() == df.select("station_id").distinct().count()
+
+
+@pytest.mark.parametrize("tables", ["odd_dir", "sf001"])
+@pytest.mark.parametrize("query,sql", [
+    (queries.board_history, board.BOARD_HISTORY_SQL),
+    (queries.nearest_stocked_stations, nearby.NEAREST_STOCKED_STATIONS_SQL)],
+    ids=["board_history", "nearest_stocked_stations"])
+def test_matches_sql(spark, request, tables, query, sql):
+    folder = request.getfixturevalue(tables)
+    assert_same(query(spark, folder), folder, sql)
+
+
+def test_nearest_across_the_date_line_and_at_one_place(spark):
+    # Made-up stations: two at one place, one across the date line, one empty, one far away.
+    rows = [("a", 10.0, 179.999, 5), ("b", 10.0, 179.999, 1), ("c", 10.0, -179.999, 2),
+            ("empty", 10.0, 179.998, 0), ("far", -60.0, 20.0, 3), ("nowhere", 0.0, 0.0, 9)]
+    made = spark.createDataFrame(rows, "station_id string, lat double, lon double, num_bikes_available int")
+    got = {}
+    for r in nearby.nearest_stocked_stations(made, k=2).orderBy("station_id", "rank").collect():
+        got.setdefault(r["station_id"], []).append(r["near_station_id"])
+    assert got == {"a": ["b", "c"], "b": ["a", "c"], "c": ["a", "b"], "empty": ["a", "b"], "far": ["a", "b"]}

@@ -1,7 +1,7 @@
 import pytest
 
 from dockwise import queries
-from dockwise.operators import board, forecasts, quality
+from dockwise.operators import board, forecasts, quality, spells
 
 from oracle import assert_same, duck
 
@@ -19,6 +19,9 @@ CASES = [
     (queries.orphan_readings, quality.ORPHAN_READINGS_SQL),
     (queries.constraint_violations, quality.CONSTRAINT_VIOLATIONS_SQL),
     (queries.daily_quality_report, quality.DAILY_QUALITY_REPORT_SQL),
+    (queries.forecast_accuracy_by_station, forecasts.ACCURACY_BY_STATION_SQL),
+    (queries.forecast_vs_baselines, forecasts.FORECAST_VS_BASELINES_SQL),
+    (queries.outage_spells, spells.OUTAGE_SPELLS_SQL),
 ]
 
 
