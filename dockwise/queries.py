@@ -2,7 +2,7 @@
 
 Each function takes a session and the folder holding the Parquet tables
 (``stations``, ``station_availability``, ``predictions``, ``feed_documents``,
-``prediction_payloads``) and returns a lazy DataFrame, using the defaults the
+``prediction_payloads``, ``later_status_documents``) and returns a lazy DataFrame, using the defaults the
 service uses: history queries look back from ``HISTORY_AS_OF`` and feed queries
 from ``FEED_AS_OF``.
 """
@@ -21,7 +21,7 @@ from dockwise import schemas
 from dockwise.functions.times import HISTORY_AS_OF, minus, ts_lit
 from dockwise.operators import (board, dimension, features, forecasts, history, labels, metrics, model,
                                 nearby, prep, quality, spells, splits)
-from dockwise.plans import export, inference, payload_ingest, refresh, training
+from dockwise.plans import export, inference, live, payload_ingest, refresh, training
 from dockwise.session import materialize, stable_folder, use_utc, work_folder
 from dockwise.sources import feeds, payloads, tables
 from dockwise.sources.batches import BatchStore
@@ -421,6 +421,43 @@ def prediction_payload_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return payload_ingest.forecast_log(spark, root)
 
 
+def live_board(spark: SparkSession, folder: str) -> DataFrame:
+    """Take in all landed feeds and model-server responses and show the board
+    users then see."""
+    _ready(spark)
+    now = live.LiveTables(spark, work_folder(spark, "live"), _stations(spark, folder), _readings(spark, folder),
+                          tables.predictions(spark, folder))
+    now.take_feeds(tables.feed_documents(spark, folder))
+    now.take_forecasts(tables.prediction_payloads(spark, folder))
+    return now.board()
+
+
+LIVE_BOARD_SQL = f"""
+WITH st AS ({dimension.upsert_stations_sql(feeds.UPSERT_ENTRIES_SQL)}),
+rd AS (SELECT id, station_id, num_bikes_available, recorded_at FROM station_availability
+       UNION ALL SELECT id, station_id, num_bikes_available, recorded_at FROM ({refresh.FEED_REFRESH_JOB_SQL})),
+pr AS (SELECT * FROM predictions
+       UNION ALL BY NAME
+       SELECT (SELECT max(id) FROM predictions) + id AS id, station_id, predicted_availability_class,
+              availability_prediction, prediction_time, horizon_hours, created_at
+       FROM ({payloads.PREDICTION_PAYLOAD_INGEST_SQL})),
+r AS (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY recorded_at DESC, id DESC) AS rn FROM rd),
+p AS (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY created_at DESC, id DESC) AS rn FROM pr)
+SELECT st.station_id, st.name, coalesce(r.num_bikes_available, 0) AS num_bikes_available,
+       CASE WHEN coalesce(r.num_bikes_available, 0) = 0 THEN '#ef4444'
+            WHEN r.num_bikes_available <= 3 THEN '#f59e0b' ELSE '#10b981' END AS stock_colour,
+       r.recorded_at, p.availability_prediction AS forecast_label,
+       CASE WHEN p.id IS NULL THEN NULL
+            WHEN p.availability_prediction = 'red' THEN '#ef4444'
+            WHEN p.availability_prediction = 'yellow' THEN '#f59e0b'
+            WHEN p.availability_prediction = 'green' THEN '#10b981' ELSE '#6b7280' END AS forecast_colour,
+       p.prediction_time, p.horizon_hours, strftime(timezone('UTC', p.prediction_time), '%-I:%M %p') AS time_text,
+       p.created_at AS forecast_created_at
+FROM st LEFT JOIN r ON r.station_id = st.station_id AND r.rn = 1
+LEFT JOIN p ON p.station_id = st.station_id AND p.rn = 1
+"""
+
+
 # Preprocessing, training and scoring ----------------------------------------
 
 # Rows per fold set used when listing expanding folds.
@@ -560,6 +597,20 @@ def inference_job(spark: SparkSession, folder: str) -> DataFrame:
                                    stored=tables.predictions(spark, folder))
 
 
+# Start-up, and every two hours after it.
+CYCLE_TIMES = [f"2026-03-31 {hour:02d}:00:00" for hour in (0, 2, 4, 6)]
+
+
+def forecast_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast every two hours while feeds land, and judge each forecast by the
+    feeds that landed at its target time."""
+    bundle = trained_bundle(spark, folder)
+    now = live.LiveTables(spark, work_folder(spark, "cycle"), _stations(spark, folder), _readings(spark, folder),
+                          tables.predictions(spark, folder))
+    now.take_feeds(tables.feed_documents(spark, folder).unionByName(tables.later_status_documents(spark, folder)))
+    return live.forecast_cycle(now, bundle, CYCLE_TIMES)
+
+
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Save the trained model and its state to a new place, load it back and
     score the last 12 hours with both; ``identical`` is true when every

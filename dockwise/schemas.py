@@ -58,6 +58,7 @@ TABLES = {
     "predictions": PREDICTIONS,
     "feed_documents": FEED_DOCUMENTS,
     "prediction_payloads": PREDICTION_PAYLOADS,
+    "later_status_documents": FEED_DOCUMENTS,
 }
 
 READING_COLUMNS = [f.name for f in AVAILABILITY.fields]

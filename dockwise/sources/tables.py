@@ -35,5 +35,10 @@ def feed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return load(spark, folder, "feed_documents")
 
 
+def later_status_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Status documents that landed after ``feed_documents``."""
+    return load(spark, folder, "later_status_documents")
+
+
 def prediction_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return load(spark, folder, "prediction_payloads")

@@ -19,8 +19,9 @@ def test_station_board_odd_rows(spark, odd_dir):
 @pytest.mark.parametrize("tables", ["odd_dir", "sf001"])
 @pytest.mark.parametrize("query,sql", [
     (queries.board_history, board.BOARD_HISTORY_SQL),
+    (queries.live_board, queries.LIVE_BOARD_SQL),
     (queries.nearest_stocked_stations, nearby.NEAREST_STOCKED_STATIONS_SQL)],
-    ids=["board_history", "nearest_stocked_stations"])
+    ids=["board_history", "live_board", "nearest_stocked_stations"])
 def test_matches_sql(spark, request, tables, query, sql):
     folder = request.getfixturevalue(tables)
     assert_same(query(spark, folder), folder, sql)
