@@ -5,6 +5,9 @@ feasible functions tell whether a partition could need fewer sequences, and the
 total length tells it for the whole corpus. While it could, groups of partitions
 pool the pieces of their least filled sequences and pack those again, so a task
 only ever holds one partition's pieces or a bounded number of sequences.
+
+Partitions hold pieces at random, or consecutive stretches of them where the
+documents have an order that the sequences should follow.
 """
 
 from __future__ import annotations
@@ -22,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from dockwise.llm.common import small_batches, stored, texts
+from dockwise.llm.common import not_null, small_batches, stored, texts
+from dockwise.operators.positions import ordered_positions
 
 LENGTH = 4096
 END_ID = 1
@@ -125,28 +129,44 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, length: int
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, length: int = LENGTH,
-                   end_id: int = END_ID, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   end_id: int = END_ID, id_col: str = "doc_id", text_col: str = "text",
+                   order_col: str | None = None) -> DataFrame:
     """Place every document's pieces in sequences of at most ``length`` tokens.
 
     Returns the columns of ``token_pieces`` with ``sequence_id`` and ``offset``,
     the piece's place there; offsets of a sequence leave no gap. Null and empty
     texts are one end token. Repeated rows are packed once each. Other columns of
     ``docs`` are not read.
-    """
-    pieces = token_pieces(texts(docs, id_col, text_col), tokenizer_file, length, end_id)
-    return pack_pieces(stored(pieces, "pieces"), length)
 
-
-def pack_pieces(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``length``."""
+    With ``order_col``, documents near each other in that order share sequences,
+    and reading the sequences by their id follows it.
+    """
+    if order_col is None:
+        pieces = token_pieces(texts(docs, id_col, text_col), tokenizer_file, length, end_id)
+        return pack_pieces(stored(pieces, "pieces"), length)
+    turn = F.struct(docs[f"`{id_col}`"].alias("doc_id"), docs[f"`{order_col}`"].alias("turn"))
+    pieces = stored(token_pieces(docs.select(turn.alias("doc_id"), not_null(docs[f"`{text_col}`"]).alias("text")),
+                                 tokenizer_file, length, end_id), "pieces")
+    order = ["turn", F.xxhash64("doc_id"), "doc_id", "start", "ids_crc32"]
+    placed = ordered_positions(pieces.select("doc_id.*", *pieces.columns[1:]), order, "place").drop("turn")
+    return pack_pieces(placed, length, "place").drop("place")
+
+
+def pack_pieces(pieces: DataFrame, length: int = LENGTH, place_col: str | None = None) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``length``.
+
+    ``place_col`` numbers the pieces from 0 in an order to follow. A sequence's id
+    is then the place of its longest piece.
+    """
     total = pieces.agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("tokens")).first()
     parts, level = max(1, -(-total["n"] // PARTITION_PIECES)), 0
     least = -(-(total["tokens"] or 0) // length)
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
     schema += ", part long, sequence_id long, offset long, pooled boolean"
     dice = [c for c in pieces.columns if c != "ids"]
-    packed = stored(_packed(pieces.withColumn("part", F.pmod(F.xxhash64(*dice), F.lit(parts)))
-                            .withColumn("sequence_id", F.lit(None).cast("long")), schema, length, 0), "packed")
+    part = F.floor(F.col(place_col) / PARTITION_PIECES) if place_col else F.pmod(F.xxhash64(*dice), F.lit(parts))
+    packed = stored(_packed(pieces.withColumn("part", part).withColumn("sequence_id", F.lit(None).cast("long")),
+                            schema, length, 0, place_col), "packed")
     done = []
     while parts > 1 and packed.select("sequence_id").distinct().count() + sum(n for _, n in done) > least:
         level += 1
@@ -155,13 +175,13 @@ def pack_pieces(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
         done.append((settled, settled.select("sequence_id").distinct().count()))
         again = (packed.where("pooled").drop("offset", "pooled")
                  .withColumn("part", F.floor(F.col("part") / FAN_IN)))
-        packed = stored(_packed(again, schema, length, level), "packed")
+        packed = stored(_packed(again, schema, length, level, place_col), "packed")
     for settled, _ in done:
         packed = packed.union(settled)
     return packed.drop("part", "pooled")
 
 
-def _packed(pieces: DataFrame, schema: str, length: int, level: int) -> DataFrame:
+def _packed(pieces: DataFrame, schema: str, length: int, level: int, place_col: str | None) -> DataFrame:
     columns = [part.split()[0] for part in schema.split(", ")]
 
     def pack(table: pa.Table) -> pa.Table:
@@ -178,6 +198,8 @@ def _packed(pieces: DataFrame, schema: str, length: int, level: int) -> DataFram
         pooled[np.argsort(fills, kind="stable")[:spare]] = True
         pooled &= fills < length
         ids = (level << 56) + (part << 20) + bins
+        if place_col:
+            ids = _longest_places(bins, sizes, table[place_col].to_numpy())[bins]
         new = {"sequence_id": pa.array(ids.astype(np.int64)), "offset": pa.array(offsets), "pooled": pa.array(pooled[bins])}
         return pa.table({c: new.get(c, table[c] if c in table.column_names else None) for c in columns})
 
@@ -226,6 +248,12 @@ def lower_bound(sizes: np.ndarray, length: int) -> int:
     return int(np.max(whole + -(-middle // length)))
 
 
+def _longest_places(bins: np.ndarray, sizes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The place of each sequence's longest piece, the first of equally long ones."""
+    order = np.lexsort((places, -sizes, bins))
+    return places[order[np.unique(bins[order], return_index=True)[1]]]
+
+
 def _offsets(bins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Each piece's offset in its sequence, in row order."""
     order = np.argsort(bins, kind="stable")
