@@ -1,6 +1,7 @@
 """A quality classifier for documents: a linear SVM on Naive Bayes features.
 
-A document is the set of its n-grams. Each n-gram is weighted by how much more
+A document is the set of its n-grams, of the words themselves and of their
+shapes, which tell junk in words never seen before. Each n-gram is weighted by how much more
 often good documents hold it than bad ones (the log-count ratio), and a linear
 hinge-loss model is fitted to these vectors by dual coordinate descent. The
 model is fitted on a bounded sample of the labelled documents; every document
@@ -14,20 +15,23 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import compress, count
 from operator import eq
+from string import punctuation
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from dockwise.llm.common import small_batches, texts
 
-BITS = 18
+BITS = 21
 SAMPLE_ROWS = 12_000
 _SHAPE = bytes(65 if 65 <= i <= 90 else 97 if 97 <= i <= 122 or i > 127 else 48 if 48 <= i <= 57 else i
                for i in range(256))
 _RUN = re.compile(rb"([Aa0])\1+")
+_PUNCTUATION = punctuation.encode()
 
 
 class _Shapes(dict):
@@ -43,6 +47,20 @@ class _Shapes(dict):
 _shapes = _Shapes()
 
 
+class _Hashes(dict):
+    """64-bit hashes of words without the punctuation around them, worked out on first use; at most 500,000 are held."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= 500_000:
+            self.clear()
+        code = self[word] = xxh64_intdigest(word.strip(_PUNCTUATION) or word)
+        return code
+
+
+_hashes = _Hashes()
+_NEXT, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+
+
 @dataclass
 class QualityModel:
     """``weights`` and ``scales`` by n-gram slot; ``slope`` and ``base`` turn a margin into a probability."""
@@ -61,10 +79,27 @@ class QualityModel:
 def ngram_slots(text: str) -> np.ndarray:
     """The distinct n-grams of a text as numbers below ``2 ** BITS``.
 
-    They are one to three consecutive word shapes: a shape keeps punctuation and
-    turns runs of capitals, other letters and digits into one sign each. A word
-    that repeats the one before it has a shape of its own.
+    They are one to three consecutive words, lower-cased, in the upper half of the
+    numbers, and one to three consecutive word shapes in the lower half. A shape
+    keeps punctuation and turns runs of capitals, other letters and digits into one
+    sign each. A word that repeats the one before it has a shape of its own.
     """
+    return np.concatenate([shape_slots(text), word_slots(text)])
+
+
+def word_slots(text: str) -> np.ndarray:
+    """The distinct n-grams of lower-cased words, as numbers in the upper half."""
+    words = text.lower().encode().split()
+    one = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+    two = one[:-1] * _NEXT + one[1:]
+    three = two[:-1] * _NEXT + one[2:]
+    mixed = np.concatenate([one, two, three]) * _MIX
+    slots = np.sort((mixed >> np.uint64(65 - BITS)).astype(np.int32))
+    return slots[np.diff(slots, prepend=-1) > 0] + np.int32(1 << BITS - 1)
+
+
+def shape_slots(text: str) -> np.ndarray:
+    """The distinct n-grams of word shapes, as numbers in the lower half."""
     data = text.encode()
     words = data.split()
     shapes = list(map(_shapes.__getitem__, data.translate(_SHAPE).split()))
@@ -73,7 +108,7 @@ def ngram_slots(text: str) -> np.ndarray:
     grams = set(shapes)
     grams.update(map(b" ".join, set(zip(shapes, shapes[1:]))))
     grams.update(map(b" ".join, set(zip(shapes, shapes[1:], shapes[2:]))))
-    return np.unique(np.fromiter(map(crc32, grams), np.int64, len(grams)) & ((1 << BITS) - 1))
+    return np.unique(np.fromiter(map(crc32, grams), np.int64, len(grams)) & ((1 << BITS - 1) - 1)).astype(np.int32)
 
 
 def fit(slots: list[np.ndarray], labels: np.ndarray, cost: float = 1.0, rounds: int = 30,
@@ -91,7 +126,7 @@ def fit(slots: list[np.ndarray], labels: np.ndarray, cost: float = 1.0, rounds:
     rows = [x for x, h in zip(slots, held) if not h]
     signs = np.where(good, 1.0, -1.0)
     scales = log_count_ratio(rows, good[~held], smoothing)
-    weights = coordinate_descent([(x, scales[x]) for x in rows], signs[~held], cost, rounds) * scales
+    weights = coordinate_descent([(x, scales[x]) for x in rows], signs[~held], cost, rounds).astype(np.float32) * scales
     model = QualityModel(weights, scales, 1.0, 0.0)
     margins = np.array([margin(model, x) for x, h in zip(slots, held) if h])
     model.slope, model.base = sigmoid_fit(margins, good[held].astype(float))
@@ -102,8 +137,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
           label_col: str = "quality", sample_rows: int = SAMPLE_ROWS) -> QualityModel:
     """Fit the model on the labelled documents, or on ``sample_rows`` of them if there are more.
 
-    The sample is drawn by a hash of the id. Only n-gram numbers, about 60 per
-    document, come to the driver. Null labels and labels without a document are
+    The sample is drawn by a hash of the id. Only n-gram numbers come to the driver,
+    for documents of 500 words about 1,400 each, in four bytes. Null labels and labels without a document are
     left out; without any label every text scores one half.
     """
     small_batches(docs.sparkSession)
@@ -120,7 +155,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     sample = (rows.select(F.xxhash64("doc_id").alias("dice"), "good", "text")
               .mapInArrow(grams, "dice long, good boolean, slots binary").toArrow().sort_by([("dice", "ascending")]))
-    slots = [np.frombuffer(x, "<i4").astype(np.int64) for x in sample["slots"].to_pylist()]
+    slots = [np.frombuffer(x, "<i4") for x in sample["slots"].to_pylist()]
     return fit(slots, np.array(sample["good"].to_pylist(), bool))
 
 
@@ -166,7 +201,7 @@ def log_count_ratio(rows: list[np.ndarray], good: np.ndarray, smoothing: float)
     for x, is_good in zip(rows, good):
         counts[int(is_good), x] += 1
     bad_share, good_share = counts / counts.sum(axis=1, keepdims=True)
-    return np.log(good_share / bad_share)
+    return np.log(good_share / bad_share).astype(np.float32)
 
 
 def coordinate_descent(rows: list[tuple[np.ndarray, np.ndarray]], signs: np.ndarray, cost: float,

@@ -190,3 +190,15 @@ def test_quality_on_held_out_rows(spark):
     unlabelled = quality.train(table, table.limit(0))
     assert unlabelled.score("anything") == 0.5
     assert json.dumps(quality.train(table, table.where("quality = 1")).score("x") > 0.5) == "true"
+
+
+def test_quality_shows_in_the_wording(spark):
+    draw = np.random.default_rng(5)
+    words = {1: ["ferry", "harbour", "walked", "slept", "morning"], 0: ["cheap", "pills", "buy", "bonus", "winner"]}
+    common = ["the", "old", "man", "now", "and"]
+    # Made-up sentences, all of the same length, capitals and punctuation.
+    rows = [(i, " ".join(draw.choice(words[i % 2] + common, 12)).capitalize() + ".", i % 2) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.train(table, table.where("doc_id < 300"))
+    assert all((model.score(text) >= 0.5) == bool(good) for _, text, good in rows[300:])
+    assert model.score("Buy cheap pills now.") < 0.5 < model.score("The old man slept.")
