@@ -8,11 +8,20 @@ import os
 
 import duckdb
 import pandas as pd
+import pytest
 
 TABLE_NAMES = ["stations", "station_availability", "predictions", "feed_documents",
                "prediction_payloads"]
 
 
+def data_root() -> str:
+    """The folder of test tables that TEST_DATA_DIR names."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root
+
+
 def duck(folder: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
