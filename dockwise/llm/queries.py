@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwise.llm import (balanced_packing, chat, exact_dedup, mixing, neighbours, packing, quality, simhash,
-                          substring_dedup, suffix_dedup, url_filter)
+from dockwise.llm import (balanced_packing, chat, clustering, exact_dedup, mixing, neighbours, packing, quality,
+                          simhash, substring_dedup, suffix_dedup, url_filter)
 from dockwise.llm.common import table
 
 SHINGLE_WORDS = 4
@@ -112,3 +112,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def balanced_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in training sequences of 2048 tokens and similar cost."""
     return balanced_packing.balanced_sequences(table(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The vectors of 64 components in eight clusters."""
+    return clustering.cluster_vectors(table(spark, folder, "embeddings"))
