@@ -79,7 +79,7 @@ def hilbert_blocks(vectors: DataFrame, size: int, scale: int) -> DataFrame:
     (the corners of their box) and ``sums``.
     """
     summary = Summarizer.metrics("mean", "std").summary(array_to_vector("vector"))
-    spread = vectors.groupBy(F.lit(0)).agg(summary.alias("s")).first()  # none for an empty table
+    spread = vectors.groupBy(F.lit(True)).agg(summary.alias("s")).first()  # none for an empty table
     mean, deviation = (spread.s.mean.toArray(), spread.s.std.toArray()) if spread else np.zeros((2, size))
     deviation[~(deviation > 0)] = 1
     kind = vectors.schema["vec_id"].dataType.simpleString()
