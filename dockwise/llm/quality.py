@@ -137,9 +137,32 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
           label_col: str = "quality", sample_rows: int = SAMPLE_ROWS) -> QualityModel:
     """Fit the model on the labelled documents, or on ``sample_rows`` of them if there are more.
 
-    The sample is drawn by a hash of the id. Only n-gram numbers come to the driver,
-    for documents of 500 words about 1,400 each, in four bytes. Null labels and labels without a document are
-    left out; without any label every text scores one half.
+    One task of an executor holds the sample's n-grams, for documents of 500 words
+    about 1,400 each, in four bytes. Only the weights come to the driver. Without
+    any labelled document every text scores one half.
+    """
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slots, good = [], []
+        for batch in batches:
+            slots += [np.frombuffer(x.as_py(), "<i4") for x in batch.column(2)]
+            good += batch.column(1).to_pylist()
+        model = fit(slots, np.array(good, bool))
+        yield pa.RecordBatch.from_pylist([{"weights": model.weights.astype("<f4").tobytes(), "slope": model.slope,
+                                           "scales": model.scales.astype("<f4").tobytes(), "base": model.base}])
+
+    sample = labelled_sample(docs, labels, id_col, text_col, label_col, sample_rows)
+    model = sample.coalesce(1).mapInArrow(learn, "weights binary, slope double, scales binary, base double").first()
+    if model is None:
+        return fit([], np.zeros(0))
+    return QualityModel(np.frombuffer(model.weights, "<f4"), np.frombuffer(model.scales, "<f4"), model.slope, model.base)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str,
+                    sample_rows: int) -> DataFrame:
+    """``dice``, ``good`` and ``slots`` (n-grams) of at most ``sample_rows`` labelled documents, by a hash of their ids.
+
+    Null labels and labels without a document are left out. Ids that repeat don't
+    lift the bound, which holds for the documents found.
     """
     small_batches(docs.sparkSession)
     marked = (labels.select(labels[f"`{id_col}`"].alias("labelled"), (labels[f"`{label_col}`"] == 1).alias("good"))
@@ -153,10 +176,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.binary())],
                                              ["dice", "good", "slots"])
 
-    sample = (rows.select(F.xxhash64("doc_id").alias("dice"), "good", "text")
-              .mapInArrow(grams, "dice long, good boolean, slots binary").toArrow().sort_by([("dice", "ascending")]))
-    slots = [np.frombuffer(x, "<i4") for x in sample["slots"].to_pylist()]
-    return fit(slots, np.array(sample["good"].to_pylist(), bool))
+    return (rows.select(F.xxhash64("doc_id").alias("dice"), "good", "text")
+            .mapInArrow(grams, "dice long, good boolean, slots binary").orderBy("dice", "good", "slots").limit(sample_rows))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",

@@ -202,3 +202,10 @@ def test_quality_shows_in_the_wording(spark):
     model = quality.train(table, table.where("doc_id < 300"))
     assert all((model.score(text) >= 0.5) == bool(good) for _, text, good in rows[300:])
     assert model.score("Buy cheap pills now.") < 0.5 < model.score("The old man slept.")
+
+
+def test_the_sample_is_bounded_by_documents(spark):
+    docs = spark.range(3000).select(F.lit(7).alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    labels = spark.createDataFrame([(7, 1), (8, 0)], "doc_id int, quality int")
+    assert quality.labelled_sample(docs, labels, "doc_id", "text", "quality", 100).count() == 100
+    assert 0.5 < quality.train(docs, labels, sample_rows=100).score("text") < 1
