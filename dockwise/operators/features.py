@@ -14,8 +14,9 @@ all windows share one exchange and one sort.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dockwise.functions.availability import availability_ratio
@@ -120,13 +121,18 @@ def interaction_columns(df: DataFrame) -> dict[str, Column]:
     return out
 
 
-def series_features(df: DataFrame, block_rows: int = 65536, chunk_seconds: int = 3600) -> DataFrame:
-    """Add lag, rolling and trend features computed over each station's series."""
+def series_features(df: DataFrame, block_rows: int = 65536, chunk_seconds: int = 3600,
+                    more: Callable[[WindowSpec], dict[str, Column]] | None = None) -> DataFrame:
+    """Add lag, rolling and trend features computed over each station's series.
+
+    ``more`` gives further columns over the same window, which reaches back at
+    most ``HISTORY_ROWS`` rows.
+    """
     positioned = key_positions(df, "station_id", "recorded_at", ["id"], "_pos", chunk_seconds)
     blocks = with_history_blocks(positioned, "station_id", "_pos", HISTORY_ROWS + 1, block_rows)
     w = Window.partitionBy("station_id", "_block").orderBy("_pos")
     b = F.col("num_bikes_available")
-    cols: dict[str, Column] = {}
+    cols: dict[str, Column] = more(w) if more else {}
     lag1 = F.coalesce(F.lag(b, LAG_1H).over(w), b)
     lag3 = F.coalesce(F.lag(b, LAG_3H).over(w), b)
     cols["num_bikes_1h_ago"] = lag1

@@ -92,12 +92,10 @@ def with_history_blocks(df: DataFrame, key: str, pos_col: str, history: int,
     """
     if history >= block_rows:
         raise ValueError("history must be shorter than a block")
-    base = df.withColumn("_block", F.floor((F.col(pos_col) - 1) / block_rows).cast("long"))
-    own = base.withColumn("_context", F.lit(False))
-    tail = (base.where((F.col(pos_col) - 1) % block_rows >= block_rows - history)
-            .withColumn("_block", F.col("_block") + 1)
-            .withColumn("_context", F.lit(True)))
-    return own.unionByName(tail)
+    at = F.col(pos_col) - 1
+    copies = F.when(at % block_rows >= block_rows - history, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    return (df.select("*", F.explode(copies).alias("_context"))
+            .withColumn("_block", F.floor(at / block_rows).cast("long") + F.col("_context").cast("long")))
 
 
 def running_total(df: DataFrame, order: Sequence[str | Column], weight_col: str, name: str,
