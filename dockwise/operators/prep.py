@@ -4,8 +4,8 @@ scaling and ANOVA-based feature selection.
 Every fitted statistic comes from an aggregate whose small result (a few
 values per column) is brought to the driver and stored as a table in the
 model bundle; applying the state is column arithmetic plus, for category
-codes, a join. Exact quantiles are computed from value counts with bounded
-running totals, so no task ever sorts a whole column.
+codes, a join. For exact quantiles a sample brackets each wanted rank, and
+only the values inside the brackets are shuffled and ranked.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,35 +41,74 @@ ALIGN_DEFAULTS = [(("ratio", "avg", "utilization"), 0.5), (("sin", "cos"), 0.0),
 
 # Quantiles ------------------------------------------------------------------
 
-def _ranked_counts(df: DataFrame, columns: list[str]) -> tuple[DataFrame, dict[str, int]]:
-    """(column_name, value, n, lo) with ``lo`` the rank of the value's first row
-    in its sorted column, and the number of non-null values per column.
+SAMPLE_ROWS = 20_000
+Bracket = tuple[float | None, float | None]  # None: no limit
 
-    Values are reduced to counts with map-side combining, and the counts get a
-    running total over (column, value) in bounded tasks.
+def _counts(df: DataFrame, columns: list[str]) -> tuple[int, dict[str, int]]:
+    """The number of rows, and of non-null values per column that has any."""
+    rows, *totals = df.agg(F.count(F.lit(1)), *[F.count(c) for c in columns]).first()
+    return rows, {c: n for c, n in zip(columns, totals) if n}
+
+
+def _brackets(sample: np.ndarray, ranks: list[float], margin: float) -> list[Bracket]:
+    """For each rank, given as a share of the column, two sampled values that very likely have its value between them."""
+    found, values = [], np.sort(sample[~np.isnan(sample)])
+    for share in ranks:
+        at, spread = share * len(values), margin * (1 + math.sqrt(len(values) * share * (1 - share)))
+        low, high = math.floor(at - spread), math.ceil(at + spread)
+        found.append((float(values[low]) if low >= 0 else None, float(values[high]) if high < len(values) else None))
+    return found
+
+
+def _values_at(df: DataFrame, wanted: set[tuple[str, int]], rows: int,
+               totals: dict[str, int]) -> dict[tuple[str, int], float]:
+    """The value at each wanted (column, rank), a few per column.
+
+    A bounded sample brackets each rank. What lies below a bracket is counted, and
+    only the values inside are shuffled and ranked. A rank that is not in its
+    bracket after all is looked for again in a wider one.
     """
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
-        for c in columns])).alias("v")).select("v.*").where(F.col("value").isNotNull())
-    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    ranked = materialize(running_total(counts, ["column_name", "value"], "n", "_before"))
-    per_col = ranked.groupBy("column_name").agg(F.min("_before").alias("_start"), F.sum("n").alias("total"))
-    totals = {r["column_name"]: int(r["total"]) for r in per_col.collect()}
-    # One row per column, so broadcasting it is safe.
-    cum = ranked.join(F.broadcast(per_col), "column_name").select(
-        "column_name", "value", "n", (F.col("_before") - F.col("_start")).alias("lo"))
-    return cum, totals
-
-
-def _values_at(cum: DataFrame, wanted: set[tuple[str, int]]) -> dict[tuple[str, int], float]:
-    """The value at each wanted (column, rank): a few per column."""
-    if not wanted:
-        return {}
-    ranks = F.broadcast(cum.sparkSession.createDataFrame(sorted(wanted), "column_name string, rank long"))
-    hits = (cum.join(ranks, "column_name")
-            .where((F.col("rank") >= F.col("lo")) & (F.col("rank") < F.col("lo") + F.col("n")))
-            .select("column_name", "rank", "value").collect())
-    return {(r["column_name"], r["rank"]): r["value"] for r in hits}
+    found: dict[tuple[str, int], float] = {}
+    columns = sorted({c for c, _ in wanted})
+    if columns:
+        share = min(1.0, SAMPLE_ROWS / rows)
+        drawn = df.select(*[F.col(c).cast("double") for c in columns]).sample(share, 17).limit(2 * SAMPLE_ROWS).toPandas()
+    margin = 4.0
+    while len(found) < len(wanted):
+        left = sorted(wanted - set(found))
+        brackets: dict[tuple[str, Bracket], list[int]] = {}
+        for c in columns:
+            ranks = [rank for name, rank in left if name == c]
+            firsts = [rank for rank in ranks if rank - 1 not in ranks]  # the next rank shares the bracket
+            for rank, bracket in zip(firsts, _brackets(drawn[c].to_numpy(), [rank / totals[c] for rank in firsts], margin)):
+                brackets.setdefault((c, bracket), []).extend({rank, rank + 1}.intersection(ranks))
+        found |= _values_in(df, list(brackets.items()))
+        margin *= 8
+    return found
+
+
+def _values_in(df: DataFrame, brackets: list[tuple[tuple[str, Bracket], list[int]]]) -> dict[tuple[str, int], float]:
+    """The value at each rank that lies in its bracket."""
+    below, inside = [], []
+    for i, ((c, (low, high)), _) in enumerate(brackets):
+        value = F.col(c).cast("double")
+        below.append(F.count_if(value < low) if low is not None else F.lit(0).cast("long"))
+        kept = value.isNotNull()
+        kept = kept if low is None else kept & (value >= low)
+        kept = kept if high is None else kept & (value <= high)
+        inside.append(F.when(kept, F.struct(F.lit(i).alias("bracket"), value.alias("value"))))
+    before = df.agg(F.count(F.lit(1)), *below).first()[1:]
+    counts = (df.select(F.explode(F.array_compact(F.array(*inside))).alias("v")).select("v.*")
+              .groupBy("bracket", "value").agg(F.count(F.lit(1)).alias("n")))
+    ranked = materialize(running_total(counts, ["bracket", "value"], "n", "_before"))
+    starts = {r["bracket"]: r["start"] for r in ranked.groupBy("bracket").agg(F.min("_before").alias("start")).collect()}
+    places = [(i, rank, starts[i] + rank - before[i]) for i, (_, ranks) in enumerate(brackets) if i in starts for rank in ranks]
+    # A few rows per column, so broadcasting them is safe.
+    places = F.broadcast(df.sparkSession.createDataFrame(places, "bracket int, rank long, place long"))
+    hits = (ranked.join(places, "bracket")
+            .where((F.col("place") >= F.col("_before")) & (F.col("place") < F.col("_before") + F.col("n")))
+            .select("bracket", "rank", "value").collect())
+    return {(brackets[r["bracket"]][0][0], r["rank"]): r["value"] for r in hits}
 
 
 def _ranks(p: float, n: int) -> tuple[int, int]:
@@ -85,21 +125,20 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]) -> di
     None for a column without values."""
     if not columns:
         return {}
-    cum, totals = _ranked_counts(df, columns)
-    at = _values_at(cum, {(c, r) for c, n in totals.items() for p in probs for r in _ranks(p, n)})
+    rows, totals = _counts(df, columns)
+    at = _values_at(df, {(c, r) for c, n in totals.items() for p in probs for r in _ranks(p, n)}, rows, totals)
     return {c: [_quantile(p, totals[c], lambda r: at[c, r]) if c in totals else None for p in probs]
             for c in columns}
 
 
 def fit_numeric(df: DataFrame, columns: list[str]) -> tuple[dict[str, float | None], dict[str, tuple[float, float]]]:
     """Medians for imputation, and centre and scale of the imputed columns,
-    from one pass over the values.
+    from the same few values of each column.
 
     Filling nulls puts copies of the median in the middle of the sorted column,
     so a rank of the imputed column is a rank of the original one, or the median.
     """
-    rows = df.count()
-    cum, totals = _ranked_counts(df, columns)
+    rows, totals = _counts(df, columns)
 
     def original(c: str, rank: int) -> int | None:
         middle, filled = (totals[c] - 1) // 2, rows - totals[c]
@@ -109,7 +148,7 @@ def fit_numeric(df: DataFrame, columns: list[str]) -> tuple[dict[str, float | No
 
     wanted = {(c, r) for c, n in totals.items() for r in _ranks(0.5, n)}
     wanted |= {(c, original(c, r)) for c in totals for p in (0.25, 0.5, 0.75) for r in _ranks(p, rows)}
-    at = _values_at(cum, {(c, r) for c, r in wanted if r is not None})
+    at = _values_at(df, {(c, r) for c, r in wanted if r is not None}, rows, totals)
     medians: dict[str, float | None] = {}
     scaler = {}
     for c in columns:
@@ -172,20 +211,6 @@ def apply_codes(df: DataFrame, column: str, codes: DataFrame, out: str, n_known:
 
 # Robust scaling ---------------------------------------------------------------
 
-def fit_scaler(df: DataFrame, columns: list[str]) -> dict[str, tuple[float, float]]:
-    """(centre, scale) per column: the median and the interquartile range,
-    with a zero range replaced by 1."""
-    qs = exact_quantiles(df, columns, [0.25, 0.5, 0.75])
-    out = {}
-    for c, (q25, q50, q75) in qs.items():
-        if q50 is None:
-            out[c] = (0.0, 1.0)
-            continue
-        iqr = q75 - q25
-        out[c] = (q50, iqr if iqr != 0 else 1.0)
-    return out
-
-
 def apply_scaler(df: DataFrame, scaler: dict[str, tuple[float, float]], suffix: str = "") -> DataFrame:
     return df.withColumns({f"{c}{suffix}": (F.col(c).cast("double") - F.lit(m)) / F.lit(s)
                            for c, (m, s) in scaler.items()})

@@ -488,7 +488,7 @@ def expanding_folds(spark: SparkSession, folder: str) -> DataFrame:
 
 def impute_median(spark: SparkSession, folder: str) -> DataFrame:
     """Training observations with numeric nulls filled by column medians."""
-    obs = training_observations(spark, folder)
+    obs = materialize(training_observations(spark, folder))
     medians = prep.fit_medians(obs, prep.MEDIAN_COLUMNS)
     return prep.apply_medians(obs, medians).select("id", *prep.MEDIAN_COLUMNS)
 
@@ -511,10 +511,10 @@ def category_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def robust_scale(spark: SparkSession, folder: str) -> DataFrame:
     """Imputed observations centred on medians and divided by IQRs."""
-    obs = training_observations(spark, folder)
-    imputed = prep.apply_medians(obs, prep.fit_medians(obs, prep.MEDIAN_COLUMNS))
+    obs = materialize(training_observations(spark, folder))
     cols = ["num_bikes_available", "num_docks_available", "capacity", "is_renting"]
-    scaled = prep.apply_scaler(imputed, prep.fit_scaler(imputed, cols), "_scaled")
+    medians, scaler = prep.fit_numeric(obs, cols)
+    scaled = prep.apply_scaler(prep.apply_medians(obs, medians), scaler, "_scaled")
     return scaled.select("id", *[f"{c}_scaled" for c in cols])
 
 

@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,3 +74,36 @@ def test_board_documents(spark, tmp_path):
     with pytest.raises(ValueError):
         export.export_board(board, forecast.where(F.lit(False)), str(tmp_path / "none"))
     assert not (tmp_path / "none").exists()
+
+
+def test_quantiles_are_exact(spark):
+    # Made-up columns: skewed, few different values, almost one value, constant, short, empty, and none at all.
+    pick = np.random.default_rng(4)
+    n = 60_000
+    columns = {"skewed": np.exp(pick.normal(0, 3, n)), "few": pick.integers(0, 4, n) * 1.0,
+               "mostly_one": np.where(pick.random(n) < 0.001, pick.normal(0, 1, n), 1.0), "same": np.full(n, -2.5),
+               "steps": np.sort(pick.integers(0, 40, n)) + np.where(np.arange(n) % 3, 0, pick.random(n)),
+               "short": np.where(np.arange(n) < 5, np.arange(n), np.nan), "one": np.where(np.arange(n) == 9, 7, np.nan),
+               "none": np.full(n, np.nan)}
+    table = pa.table({c: pa.array(v, pa.float64(), from_pandas=True) for c, v in columns.items()})
+    probs = [0.0, 0.001, 0.25, 0.5, 0.75, 0.9999, 1.0]
+    found = prep.exact_quantiles(spark.createDataFrame(table), list(columns), probs)
+    for c, values in columns.items():
+        values = values[~np.isnan(values)]
+        expected = np.quantile(values, probs).tolist() if len(values) else [None] * len(probs)
+        assert found[c] == (pytest.approx(expected, rel=1e-12) if len(values) else expected), c
+    assert prep.exact_quantiles(spark.createDataFrame(table).limit(0), ["few"], [0.5]) == {"few": [None]}
+
+
+def test_ranks_outside_their_brackets_are_found(spark, monkeypatch):
+    # Brackets around the wrong half of the column at first.
+    brackets, tries = prep._brackets, []
+
+    def misled(sample, ranks, margin):
+        tries.append(margin)
+        return brackets(sample, [1 - share for share in ranks] if len(tries) == 1 else ranks, margin)
+
+    monkeypatch.setattr(prep, "_brackets", misled)
+    rows = spark.range(50_000).select(F.col("id").cast("double").alias("v"))
+    assert prep.exact_quantiles(rows, ["v"], [0.1, 0.8]) == {"v": [pytest.approx(4999.9), pytest.approx(39999.2)]}
+    assert len(tries) > 1
