@@ -611,6 +611,18 @@ def forecast_cycle(spark: SparkSession, folder: str) -> DataFrame:
     return live.forecast_cycle(now, bundle, CYCLE_TIMES)
 
 
+def service_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Take in all landed feeds and model-server responses, forecast every two
+    hours, and show the board users see at the end, with each forecast's origin."""
+    bundle = trained_bundle(spark, folder)
+    now = live.LiveTables(spark, work_folder(spark, "service-day"), _stations(spark, folder), _readings(spark, folder),
+                          tables.predictions(spark, folder))
+    now.take_feeds(tables.feed_documents(spark, folder).unionByName(tables.later_status_documents(spark, folder)))
+    now.take_forecasts(tables.prediction_payloads(spark, folder))
+    now.take_runs(bundle, CYCLE_TIMES)
+    return now.traced_board()
+
+
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Save the trained model and its state to a new place, load it back and
     score the last 12 hours with both; ``identical`` is true when every
