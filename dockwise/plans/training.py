@@ -29,7 +29,7 @@ from dockwise.operators.labels import future_label_asof
 from dockwise.operators.splits import expanding_folds, holdout_split
 
 LABEL = "availability_target"
-MODEL_VERSION = "1"
+MODEL_VERSION = "2"
 STOP_SLICE = 0.1
 
 
@@ -109,13 +109,10 @@ def with_watched(train: DataFrame) -> DataFrame:
     return train.withColumn("watched", F.col("position") >= math.floor((last + 1) * (1 - STOP_SLICE)))
 
 
-def early_stopped(train: DataFrame, settings: model.BoostSettings) -> tuple[list, list[tuple[int, float]]]:
-    """Fit on all but the latest slice of the training rows until the loss on
-    that slice stops falling. Returns the models and the slice's multiclass log
-    loss after each round."""
-    rows = with_watched(train)
-    models = model.fit(rows, settings, watch="watched")
-    return models, model.round_losses(models, rows.where("watched"))
+def early_stopped(train: DataFrame, settings: model.BoostSettings) -> model.BoostedTrees:
+    """Fit on all but the latest slice of the training rows until that slice's
+    log loss stops improving."""
+    return model.fit(with_watched(train), settings, watch="watched")
 
 
 def train_job(spark: SparkSession, readings: DataFrame, stations: DataFrame, as_of, store_root: str,
@@ -132,10 +129,9 @@ def train_job(spark: SparkSession, readings: DataFrame, stations: DataFrame, as_
             if tune:
                 grid = grid_search(train, parallelism=parallelism)
                 best = next(s for s, _, chosen in grid if chosen)
-                final, curve = early_stopped(train, best)
             else:  # one fit with the default settings, without tuning and fold scores
-                grid, best, curve = [], model.DEFAULT, []
-                final = model.fit(with_watched(train), best, watch="watched")
+                grid, best = [], model.DEFAULT
+            final = early_stopped(train, best)
             scored = model.predict(final, test)
             m = metrics.accuracy_logloss(scored, "label", "prediction", list(model.PROB_COLUMNS)).first()
             folds = cv_accuracy(train, best, 5, parallelism) if tune else []
@@ -145,7 +141,7 @@ def train_job(spark: SparkSession, readings: DataFrame, stations: DataFrame, as_
             results = {"accuracy": float(m["accuracy"]), "log_loss": float(m["log_loss"]),
                        "cv_accuracy_mean": mean, "cv_accuracy_std": std,
                        "n_train": float(n_train), "n_test": float(n_test)}
-            run_path = save_run(spark, store_root, final, state, best, grid, folds, curve, results)
+            run_path = save_run(spark, store_root, final, state, best, grid, folds, results)
         finally:
             train.unpersist()
             test.unpersist()
@@ -160,13 +156,13 @@ _RUNS = T.StructType([T.StructField("run_id", T.StringType()), T.StructField("pa
                       T.StructField("trained_at", T.TimestampType())])
 
 
-def save_run(spark: SparkSession, store_root: str, models, state: prep.PrepState,
-             best: model.BoostSettings, grid, folds: list[float], curve,
+def save_run(spark: SparkSession, store_root: str, trees: model.BoostedTrees, state: prep.PrepState,
+             best: model.BoostSettings, grid, folds: list[float],
              results: dict[str, float]) -> str:
     trained_at = dt.datetime.now(dt.timezone.utc)
     run_id = f"{trained_at.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
     path = f"{store_root.rstrip('/')}/runs/{run_id}"
-    model.save(models, f"{path}/model")
+    model.save(spark, trees, f"{path}/model")
     state.save(spark, f"{path}/prep")
     spark.createDataFrame(
         [(s.max_depth, s.learning_rate, s.n_rounds, mean, chosen) for s, mean, chosen in grid],
@@ -174,17 +170,17 @@ def save_run(spark: SparkSession, store_root: str, models, state: prep.PrepState
     ).coalesce(1).write.mode("overwrite").parquet(f"{path}/grid")
     spark.createDataFrame([(f"fold_{i}", a) for i, a in enumerate(folds)], "name string, value double") \
         .coalesce(1).write.mode("overwrite").parquet(f"{path}/cv")
-    spark.createDataFrame(curve, "round int, log_loss double") \
+    spark.createDataFrame(list(enumerate(trees.losses, 1)), "round int, log_loss double") \
         .coalesce(1).write.mode("overwrite").parquet(f"{path}/curve")
     spark.createDataFrame(list(results.items()), "metric string, value double") \
         .coalesce(1).write.mode("overwrite").parquet(f"{path}/metrics")
-    spark.createDataFrame(model.importances(models, state.selected), "feature string, importance double") \
+    spark.createDataFrame(model.importances(trees, state.selected), "feature string, importance double") \
         .coalesce(1).write.mode("overwrite").parquet(f"{path}/importance")
-    meta = {"model_type": "one-vs-rest gradient-boosted trees", "version": MODEL_VERSION, "tuned": bool(grid),
+    meta = {"model_type": "multiclass gradient-boosted trees", "version": MODEL_VERSION, "tuned": bool(grid),
             "trained_at": trained_at.isoformat(), "n_features": len(state.selected),
             "feature_order": state.selected, "classes": list(model.CLASSES),
             "params": {"max_depth": best.max_depth, "learning_rate": best.learning_rate,
-                       "n_rounds": [m.getNumTrees for m in models], "subsample": best.subsample,
+                       "n_rounds": trees.rounds, "subsample": best.subsample,
                        "colsample": best.colsample, "seed": best.seed}}
     spark.createDataFrame([(json_dumps(meta),)], "meta string").coalesce(1) \
         .write.mode("overwrite").text(f"{path}/meta")
@@ -212,12 +208,12 @@ def latest_run(spark: SparkSession, store_root: str) -> str | None:
 @dataclass
 class Bundle:
     path: str
-    models: list
+    trees: model.BoostedTrees
     state: prep.PrepState
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Bundle":
-        return cls(path, model.load(f"{path}/model"), prep.PrepState.load(spark, f"{path}/prep"))
+        return cls(path, model.load(spark, f"{path}/model"), prep.PrepState.load(spark, f"{path}/prep"))
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.parquet(f"{self.path}/{name}")

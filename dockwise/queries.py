@@ -548,7 +548,7 @@ def top_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def _model_store(spark: SparkSession, folder: str) -> str:
     key = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:16]
-    return stable_folder(spark, f"models/{key}")
+    return stable_folder(spark, f"models-{training.MODEL_VERSION}/{key}")
 
 
 def trained_bundle(spark: SparkSession, folder: str) -> training.Bundle:
@@ -629,7 +629,7 @@ def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     output of the reloaded model equals the original's."""
     bundle = trained_bundle(spark, folder)
     copy = work_folder(spark, "model-copy")
-    model.save(bundle.models, f"{copy}/model")
+    model.save(spark, bundle.trees, f"{copy}/model")
     bundle.state.save(spark, f"{copy}/prep")
     reloaded = training.Bundle.load(spark, copy)
     rows = inference.scoring_rows(_readings(spark, folder), _stations(spark, folder), HISTORY_AS_OF)
@@ -654,17 +654,16 @@ def train_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the boosted trees (depth 6, rate 0.1, 200 rounds, seed 42) on the
     prepared training rows and score the test rows."""
     train, test, _ = _default_split(spark, folder)
-    models = model.fit(train, model.DEFAULT)
-    return model.predict(models, test).select("id", "prediction", *model.PROB_COLUMNS)
+    trees = model.fit(train, model.DEFAULT)
+    return model.predict(trees, test).select("id", "prediction", *model.PROB_COLUMNS)
 
 
 def early_stopping(spark: SparkSession, folder: str) -> DataFrame:
     """Multiclass log loss after each boosting round on the latest slice of the
     training rows, up to the round where the fit stopped, with the best round."""
     train, _, _ = _default_split(spark, folder)
-    _, curve = training.early_stopped(train, model.DEFAULT)
-    best = min(curve, key=lambda step: (step[1], step[0]))[0]
-    return spark.createDataFrame([(r, loss, r == best) for r, loss in curve],
+    trees = training.early_stopped(train, model.DEFAULT)
+    return spark.createDataFrame([(r, loss, r == trees.rounds) for r, loss in enumerate(trees.losses, 1)],
                                  "round int, log_loss double, best boolean")
 
 

@@ -43,11 +43,28 @@ def test_grid_search_picks_first_best_and_folds_are_ordered(planted):
     assert next(s for s, m, _ in result if m == best) == next(s for s, _, c in result if c)
 
 
-def test_fit_stops_when_the_watched_loss_stops_falling(planted):
-    models, curve = training.early_stopped(planted, model.BoostSettings(5, 0.5, 60))
-    rounds = max(m.getNumTrees for m in models)
-    assert rounds < 60 and [r for r, _ in curve] == list(range(1, rounds + 1))
-    assert curve[-1][1] < curve[0][1]
+def log_loss(trees, rows):
+    scored = model.predict(trees, rows).toPandas()
+    probs = scored[list(model.PROB_COLUMNS)].to_numpy()
+    return float(np.mean(-np.log(probs[np.arange(len(scored)), scored["label"].astype(int)])))
+
+
+def test_boosting_ends_after_rounds_without_gain_and_keeps_the_best(planted):
+    trees = training.early_stopped(planted, model.BoostSettings(5, 0.5, 60))
+    best = int(np.argmin(trees.losses)) + 1
+    assert trees.rounds == best and len(trees.losses) == best + model.PATIENCE < 60
+    assert trees.losses[best - 1] < trees.losses[0]
+    assert log_loss(trees, planted.where("position >= 1080")) == pytest.approx(min(trees.losses), abs=1e-5)
+
+
+def test_saved_model_scores_the_same(planted, spark, tmp_path):
+    trees = model.fit(planted, model.BoostSettings(3, 0.3, 4))
+    model.save(spark, trees, str(tmp_path / "model"))
+    first, second = ([tuple(r) for r in model.predict(m, planted).select("id", *model.PROB_COLUMNS)
+                      .orderBy("id").collect()] for m in (trees, model.load(spark, str(tmp_path / "model"))))
+    assert first == second
+    shares = dict(model.importances(trees, ["a", "b"]))
+    assert shares["a"] > shares["b"] >= 0 and sum(shares.values()) == pytest.approx(1)
 
 
 def test_refit_gives_the_same_scores(planted):
@@ -70,16 +87,13 @@ def test_medians_and_scales_of_filled_columns_match_numpy(spark):
         assert scaler["v"] == pytest.approx((middle, (high - low) or 1.0))
 
 
-def test_round_losses_match_final_model(planted):
-    models = model.fit(planted.where("position < 900"), model.BoostSettings(3, 0.3, 6))
-    tail = planted.where("position >= 900")
-    curve = model.round_losses(models, tail)
-    assert [r for r, _ in curve] == list(range(1, 7))
-    scored = model.predict(models, tail).toPandas()
-    probs = scored[list(model.PROB_COLUMNS)].to_numpy()
-    truth = scored["label"].astype(int).to_numpy()
-    expected = float(np.mean(-np.log(probs[np.arange(len(truth)), truth])))
-    assert math.isclose(curve[-1][1], expected, rel_tol=1e-6)
+def test_loss_of_every_round_matches_its_trees(planted):
+    trees = model.fit(planted.withColumn("late", F.col("position") >= 900), model.BoostSettings(3, 0.3, 6),
+                      watch="late")
+    assert len(trees.losses) == 6
+    for rounds in range(1, trees.rounds + 1):
+        assert log_loss(trees.first(rounds), planted.where("position >= 900")) == pytest.approx(
+            trees.losses[rounds - 1], abs=1e-5)
 
 
 def test_anova_matches_brute_force(spark):
