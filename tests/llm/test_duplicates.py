@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 from xxhash import xxh64_intdigest
 
+from dockwise.llm import components
 from dockwise.llm.components import connected_components
 from dockwise.llm.exact_dedup import exact_duplicates, frequent_digests
 from dockwise.llm.simhash import near_duplicates
@@ -86,3 +87,19 @@ def test_components_of_a_chain_and_a_star(spark):
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 0 for i in range(1, 41)} | {100 + i: 100 for i in range(1, 30)}
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_components_across_tasks_and_within_one(spark, monkeypatch):
+    # A path of 3,000 nodes in mixed order, a node with 500 links, and a pair.
+    order = [i * 7919 % 3000 for i in range(3000)]
+    links = [*zip(order, order[1:]), *((5000, 5001 + i) for i in range(500)), (-4, -9)]
+    table = spark.createDataFrame(links, "a long, b long").repartition(16)
+    expected = {i: 0 for i in range(3000)} | {i: 5000 for i in range(5000, 5501)} | {-4: -9, -9: -9}
+    expected = {node: root for node, root in expected.items() if node != root}
+    steps, stored = [], components.stored
+    monkeypatch.setattr(components, "stored", lambda *args: steps.append(1) or stored(*args))
+    for task_links, most in ((components.TASK_LINKS, 2), (300, 20)):
+        steps.clear()
+        found = components.connected_components(table, task_links=task_links).collect()
+        assert {r.node: r.root for r in found} == expected and len(found) == len(expected)
+        assert len(steps) <= most
