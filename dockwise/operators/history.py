@@ -10,6 +10,7 @@ loads count each reading once.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,14 +84,24 @@ def recent_observations(readings: DataFrame, stations: DataFrame, as_of,
 
 
 def latest_by(df: DataFrame, keys: list[str], order: list[Column], columns: list[str]) -> DataFrame:
-    """One row per ``keys``: the row with the greatest ``order`` struct.
+    """One row per ``keys``: the row with the greatest ``order``, a time and then a
+    whole number, nulls lowest.
 
     An aggregate, so each task combines its rows before the shuffle and a key
-    with very many rows costs no more than any other.
+    with very many rows costs no more than any other. Numbers and times are
+    picked by one number made of the order, which a task updates in place; text
+    among ``columns`` makes it sort its rows first.
     """
-    picked = F.max_by(F.struct(*[F.col(c) for c in columns]), F.struct(*order)).alias("_row")
-    return df.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in columns
-                                                      if c not in keys])
+    picked = [c for c in columns if c not in keys]
+    if any(df.schema[c].dataType.typeName() in ("string", "binary", "array", "map", "struct") for c in picked):
+        row = F.max_by(F.struct(*picked), F.struct(*order)).alias("_row")
+        return df.groupBy(*keys).agg(row).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in picked])
+    time, number = order
+    steps = F.coalesce(F.unix_micros(time), F.lit(-2 ** 60)).cast("decimal(19,0)")
+    # One microsecond weighs more than any two whole numbers of 64 bits differ.
+    place = steps * F.lit(Decimal(2 * 10 ** 19 - 1)).cast("decimal(20,0)") + F.coalesce(number, F.lit(-2 ** 63))
+    return (df.select(*keys, *picked, place.alias("_place")).groupBy(*keys)
+            .agg(*[F.max_by(c, "_place").alias(c) for c in picked]))
 
 
 def current_snapshot(readings: DataFrame, stations: DataFrame, as_of,
