@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from dockwise.functions.availability import class_label
 from dockwise.functions.times import interval
-from dockwise.operators.history import _instant, dedupe_readings, latest_by
-from dockwise.operators.labels import HORIZON_SECONDS, TOLERANCE_SECONDS, classify, first_in_range
+from dockwise.operators.history import _instant, latest_by
+from dockwise.operators.labels import HORIZON_SECONDS, TOLERANCE_SECONDS, classify, first_since
 from dockwise.schemas import PREDICTION_COLUMNS
+from dockwise.session import materialize
 
 FRESH_SECONDS = 15 * 60
 
@@ -57,15 +58,14 @@ def judge_forecasts(predictions: DataFrame, readings: DataFrame, stations: DataF
                     tolerance_seconds: int = TOLERANCE_SECONDS) -> DataFrame:
     """``predictions`` with ``realized_class``, the class the station showed at the
     first reading in [prediction_time, prediction_time + tolerance], and
-    ``correct``, whether it is the predicted one."""
-    classed = classify(dedupe_readings(readings), stations).select(
-        "station_id", "recorded_at", "id", F.col("availability_target_current").alias("realized_class"))
-    probes = (predictions.withColumn("_lo", F.col("prediction_time"))
-              .withColumn("_hi", F.col("prediction_time") + interval(tolerance_seconds)))
-    found = first_in_range(probes.select("station_id", "_lo", "_hi"), classed, "_lo", "_hi",
-                           "realized_class", max(tolerance_seconds, 1))
-    return (probes.join(found, ["station_id", "_lo", "_hi"], "left").drop("_lo", "_hi")
-            .withColumn("correct", F.col("predicted_availability_class") == F.col("realized_class")))
+    ``correct``, whether it is the predicted one. Copies of a reading change neither."""
+    seen = classify(readings, stations).select(
+        "station_id", F.col("recorded_at").alias("_at"), "id", F.lit(False).alias("_asked"),
+        F.col("availability_target_current").alias("_value"))
+    asked = predictions.withColumns({"_at": F.col("prediction_time"), "_asked": F.lit(True)})
+    judged = first_since(asked.unionByName(seen, allowMissingColumns=True), "realized_class", tolerance_seconds)
+    return judged.select(*predictions.columns, "realized_class",
+                         (F.col("predicted_availability_class") == F.col("realized_class")).alias("correct"))
 
 
 def forecast_backtest(predictions: DataFrame, readings: DataFrame, stations: DataFrame,
@@ -108,12 +108,15 @@ def class_as_of(moments: DataFrame, classed: DataFrame) -> DataFrame:
 def forecast_vs_baselines(judged: DataFrame, readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Per UTC target day, the accuracy of judged forecasts and of two guesses: the
     station's class when the forecast was made, and its class 24 hours before
-    the target time. Forecasts that lack either guess don't count."""
-    rows = judged.where(F.col("realized_class").isNotNull()).select(
+    the target time. Forecasts that lack either guess don't count.
+
+    The judged forecasts and the guesses are stored, since both are read twice.
+    """
+    rows = materialize(judged.where(F.col("realized_class").isNotNull()).select(
         "station_id", "created_at", "prediction_time", "realized_class", "correct",
-        (F.col("prediction_time") - interval(24 * 3600)).alias("_day_before"))
+        (F.col("prediction_time") - interval(24 * 3600)).alias("_day_before")))
     moments = rows.select("station_id", F.explode(F.array("created_at", "_day_before")).alias("moment"))
-    then = class_as_of(moments, classify(dedupe_readings(readings), stations))
+    then = materialize(class_as_of(moments, classify(readings, stations)))
     for moment, guess in (("created_at", "_unchanged"), ("_day_before", "_yesterday")):
         rows = rows.join(then.select("station_id", F.col("moment").alias(moment), F.col("class_then").alias(guess)),
                          ["station_id", moment])

@@ -6,14 +6,14 @@ needs readings snapped to quarter-hour slots first (``future_label``); on raw
 readings the first reading inside a tolerance window is used instead
 (``future_label_asof``).
 
-Matching "the first reading in [lo, hi]" is an as-of join. It is done as an
-equi-join on (station, time bucket) with buckets as wide as the tolerance, so
-no task ever holds a whole station's series.
+Matching "the first reading in [lo, hi]" is an as-of join. Moments asked for and
+readings are sorted together within (station, day), so both are shuffled once
+and no task ever holds a whole station's series.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockwise.functions.availability import availability_class, availability_ratio
@@ -80,30 +80,28 @@ def future_label(readings: DataFrame, stations: DataFrame, horizon_seconds: int
             .select("station_id", "slot_start", "availability_target_current", "availability_target"))
 
 
-def first_in_range(probes: DataFrame, targets: DataFrame, lo_col: str, hi_col: str,
-                   value_col: str, width_seconds: float) -> DataFrame:
-    """For each distinct (station_id, lo, hi) of ``probes``, the ``value_col`` of
-    the first target (smallest recorded_at, then smallest id) with
-    lo <= recorded_at <= hi.
+def first_since(events: DataFrame, value_col: str, reach_seconds: int, block_seconds: int = DAY) -> DataFrame:
+    """Answer the ``_asked`` rows of ``events`` from the other ones, the readings.
 
-    ``targets`` has station_id, recorded_at, id and ``value_col``. Both sides
-    are bucketed by time with buckets ``width_seconds`` wide (at least hi - lo
-    for the usual one or two buckets per probe) and joined on
-    (station_id, bucket).
+    Events have station_id, ``_at``, id, ``_asked`` and ``_value``. Each asked row
+    gets as ``value_col`` the value of its station's first reading (smallest
+    ``_at``, then smallest id) in [``_at``, ``_at`` + reach], and keeps its other
+    columns. Every station's events are cut into blocks of ``block_seconds``, at
+    least the reach; a block also gets the first readings of the next one.
     """
-    width = max(int(width_seconds * 1_000_000), 1)
-    first_per_time = (targets.groupBy("station_id", "recorded_at")
-                      .agg(F.min_by(F.col(value_col), F.col("id")).alias("_value")))
-    bucketed_targets = first_per_time.withColumn(
-        "_bucket", F.floor(F.unix_micros("recorded_at") / F.lit(width)))
-    keys = probes.select("station_id", lo_col, hi_col).distinct()
-    exploded = keys.withColumn("_bucket", F.explode(F.sequence(
-        F.floor(F.unix_micros(lo_col) / F.lit(width)),
-        F.floor(F.unix_micros(hi_col) / F.lit(width)))))
-    matched = (exploded.join(bucketed_targets, ["station_id", "_bucket"])
-               .where((F.col("recorded_at") >= F.col(lo_col)) & (F.col("recorded_at") <= F.col(hi_col))))
-    return (matched.groupBy("station_id", lo_col, hi_col)
-            .agg(F.min_by("_value", "recorded_at").alias(value_col)))
+    width = max(block_seconds, reach_seconds) * 1_000_000
+    at, into = F.unix_micros("_at"), F.pmod(F.unix_micros("_at"), F.lit(width))
+    shared = ~F.col("_asked") & (into <= reach_seconds * 1_000_000)
+    blocks = F.when(shared, F.array(at - into - width, at - into)).otherwise(F.array(at - into))
+    onwards = (Window.partitionBy("station_id", "_block").orderBy(F.desc("_at"), "_asked", F.desc("id"))
+               .rowsBetween(Window.unboundedPreceding, 0))
+    reading = F.when(~F.col("_asked") & F.col("_at").isNotNull(), F.struct("_at", "_value"))
+    first = F.col("_first")
+    reached = F.col("station_id").isNotNull() & (first["_at"] <= F.col("_at") + interval(reach_seconds))
+    return (events.withColumn("_block", F.explode(blocks))
+            .withColumn("_first", F.last(reading, ignorenulls=True).over(onwards)).where("_asked")
+            .withColumn(value_col, F.when(reached, first["_value"]))
+            .drop("_asked", "_value", "_block", "_first"))
 
 
 def future_label_asof(readings: DataFrame, stations: DataFrame,
@@ -111,17 +109,14 @@ def future_label_asof(readings: DataFrame, stations: DataFrame,
                       tolerance_seconds: int = TOLERANCE_SECONDS) -> DataFrame:
     """Each distinct reading with ``availability_target``: the class of the
     same station's first reading in [t + horizon, t + horizon + tolerance]."""
-    distinct = dedupe_readings(readings)
-    classed = classify(distinct, stations)
-    probes = (distinct.select("id", "station_id", "recorded_at")
-              .withColumn("_lo", F.col("recorded_at") + interval(horizon_seconds))
-              .withColumn("_hi", F.col("_lo") + interval(tolerance_seconds)))
-    targets = classed.select("station_id", "recorded_at", "id",
-                             F.col("availability_target_current").alias("availability_target"))
-    found = first_in_range(probes, targets, "_lo", "_hi", "availability_target",
-                           max(tolerance_seconds, 1))
-    return (probes.join(found, ["station_id", "_lo", "_hi"], "left")
-            .select("id", "station_id", "recorded_at", "availability_target"))
+    ahead = interval(horizon_seconds)
+    value = F.col("availability_target_current")
+    events = classify(dedupe_readings(readings), stations).select("id", "station_id", F.inline(F.array(
+        F.struct(F.col("recorded_at").alias("_at"), F.lit(False).alias("_asked"), value.alias("_value")),
+        F.struct((F.col("recorded_at") + ahead).alias("_at"), F.lit(True).alias("_asked"),
+                 F.lit(None).cast("int").alias("_value")))))
+    return first_since(events, "availability_target", tolerance_seconds).select(
+        "id", "station_id", (F.col("_at") - ahead).alias("recorded_at"), "availability_target")
 
 
 def label_coverage(labelled: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 import pytest
 
+from pyspark.sql import functions as F
+
 from dockwise import queries
 from dockwise.operators import features, history, labels
 
@@ -45,3 +47,30 @@ def test_features_with_small_blocks_and_chunks(spark, odd_dir):
                                         tables.stations(spark, odd_dir), HISTORY_AS_OF)
     small = features.all_features(obs, block_rows=50, chunk_seconds=900)
     assert_same(small, odd_dir, features.ALL_FEATURES_SQL)
+
+
+def test_newest_row_by_time_then_number(spark):
+    # Made-up rows: equal times, far apart and missing numbers, and times before 1970.
+    rows = [("a", 10, 2 ** 63 - 1, 1), ("a", 11, -2 ** 63 + 1, 2), ("b", 5, 7, 3), ("b", 5, 8, 4), ("b", 5, None, 5),
+            ("c", -9, 1, 6), ("c", None, 99, 7), ("d", None, None, 8)]
+    table = spark.createDataFrame(rows, "k string, t long, n long, v int").withColumn("t", F.timestamp_micros("t"))
+    newest = history.latest_by(table, ["k"], [F.col("t"), F.col("n")], ["k", "v"])
+    assert {r.k: r.v for r in newest.collect()} == {"a": 2, "b": 4, "c": 6, "d": 8}
+    assert "SortAggregate" not in newest._jdf.queryExecution().executedPlan().toString()
+
+
+def test_first_reading_in_reach(spark):
+    # Made-up readings around a day's end: (station, second, id, value).
+    day = 86400
+    seen = [("s", day - 5, 1, 10), ("s", day, 4, 41), ("s", day, 3, 31), ("s", day + 9, 5, None), ("t", day, 6, 60)]
+    asked = [("s", day - 5, 10), ("s", day - 4, 31), ("s", day + 1, None), ("s", day - 16, None), ("s", day - 15, 10),
+             ("t", day - 10, 60), ("t", day - 11, None), (None, day, None), ("s", None, None)]
+    events = [(s, at, i, False, v) for s, at, i, v in seen] + [(s, at, n, True, None) for n, (s, at, _) in enumerate(asked)]
+    table = spark.createDataFrame(events, "station_id string, _at long, id long, _asked boolean, _value int")
+    found = labels.first_since(table.withColumn("_at", F.timestamp_seconds("_at")), "value", 10)
+    assert {r.id: r.value for r in found.collect()} == {n: value for n, (_, _, value) in enumerate(asked)}
+
+
+def test_labels_shuffle_readings_twice_at_most(spark, sf0001):
+    plan = queries.future_label_asof(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 2
