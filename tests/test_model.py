@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from dockwise.operators import model, prep
+from dockwise.operators import boosting, model, prep
 from dockwise.plans import training
 
 
@@ -57,6 +57,20 @@ def test_boosting_ends_after_rounds_without_gain_and_keeps_the_best(planted):
     assert log_loss(trees, planted.where("position >= 1080")) == pytest.approx(min(trees.losses), abs=1e-5)
 
 
+def test_level_sums_of_lighter_children_give_both_children(spark):
+    # Made-up bins of three features; the right child of the split has fewer rows.
+    rng = np.random.default_rng(2)
+    bins, weights = rng.integers(0, boosting.BINS, (3, 500)).astype(np.uint8), np.ones((1, 500), np.float32)
+    block = bins, None, None, None, weights, 2 * weights, 0.0, 0
+    blocks = spark.sparkContext.parallelize([block, block], 2)
+    split = np.array([[2]]), np.array([[24]])
+    root, _, _ = boosting._level_sums(blocks, split, 0, None, None)
+    found, _, _ = boosting._level_sums(blocks, split, 1, root, np.array([[1]]))
+    for node, rows in enumerate([bins[2] <= 24, bins[2] > 24]):
+        counts = np.stack([np.bincount(b[rows], minlength=boosting.BINS) for b in bins])
+        assert (found[:, 0, node] * boosting.UNIT == np.stack([2 * counts, 4 * counts])).all()
+
+
 def test_saved_model_scores_the_same(planted, spark, tmp_path):
     trees = model.fit(planted, model.BoostSettings(3, 0.3, 4))
     model.save(spark, trees, str(tmp_path / "model"))
