@@ -8,9 +8,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from dockwise import queries
-from dockwise.operators import features, history, prep, splits
-from dockwise.plans import export
+from dockwise import queries, schemas
+from dockwise.operators import features, history, labels, prep, splits
+from dockwise.plans import export, training
 from oracle import assert_same
 
 
@@ -107,3 +107,32 @@ def test_ranks_outside_their_brackets_are_found(spark, monkeypatch):
     rows = spark.range(50_000).select(F.col("id").cast("double").alias("v"))
     assert prep.exact_quantiles(rows, ["v"], [0.1, 0.8]) == {"v": [pytest.approx(4999.9), pytest.approx(39999.2)]}
     assert len(tries) > 1
+
+
+def test_blocks_of_long_series_give_the_same_features_and_labels(spark):
+    # Made-up readings: one station polled every 15 minutes with gaps, each third reading stored twice.
+    start = dt.datetime(2026, 3, 20)
+    rows = [(i, "a", (i * 7) % 13, 5, 1, 1, 1, i, start + dt.timedelta(minutes=15 * i + (i > 400) * 4000))
+            for i in range(700)]
+    readings = spark.createDataFrame(rows + rows[::3], schemas.AVAILABILITY)
+    stations = spark.createDataFrame([("a", "A", 41.0, -87.0, 13)],
+                                     "station_id string, name string, lat double, lon double, capacity int")
+    as_of = "2026-03-31 00:00:00"
+    series = features.series_features(history.training_observations(readings, stations, as_of))
+    later = labels.future_label_asof(readings, stations).where("availability_target IS NOT NULL")
+    expected = series.join(later.select("id", "availability_target"), "id")
+    for block_rows in (100, 100_000):
+        found = training.labelled_series(readings, stations, as_of, block_rows=block_rows).select(*expected.columns)
+        assert sorted(found.collect()) == sorted(expected.collect())
+
+
+def test_split_without_positions_matches_the_numbered_split(spark):
+    # Made-up readings, several at the same time.
+    rows = [(i, f"s{i % 3}", dt.datetime(2026, 3, 1) + dt.timedelta(minutes=20 * (i // 4))) for i in range(800)]
+    labelled = spark.createDataFrame(rows, "id long, station_id string, recorded_at timestamp")
+    numbered = splits.holdout_split(labelled)
+    wanted = {r["id"]: r["split"] for r in numbered.collect()}
+    found = splits.with_holdout(labelled).collect()
+    assert {r["id"]: r["split"] for r in found} == wanted
+    watched = training.with_watched(numbered.where("split = 'train'")).where("watched").select("id").collect()
+    assert {r["id"] for r in found if r["watched"] and r["split"] == "train"} == {r["id"] for r in watched}
