@@ -136,3 +136,8 @@ def test_split_without_positions_matches_the_numbered_split(spark):
     assert {r["id"]: r["split"] for r in found} == wanted
     watched = training.with_watched(numbered.where("split = 'train'")).where("watched").select("id").collect()
     assert {r["id"] for r in found if r["watched"] and r["split"] == "train"} == {r["id"] for r in watched}
+
+
+def test_top_features_with_equal_scores_come_by_name():
+    ranking = [("b", 9540.880000000001, 1), ("a", 9540.88, 2), ("c", None, 3)]
+    assert [f for _, f, _ in prep.top_features(prep.Analysis(ranking, ["a", "b", "c"], ["a", "b", "c"]), 5)] == ["a", "b"]
