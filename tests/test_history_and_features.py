@@ -74,3 +74,15 @@ def test_first_reading_in_reach(spark):
 def test_labels_shuffle_readings_twice_at_most(spark, sf0001):
     plan = queries.future_label_asof(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") <= 2
+
+
+@pytest.mark.parametrize("most", [0, 10])
+def test_few_copies_are_dropped_without_shuffling_other_rows(spark, most):
+    # Made-up readings: ids 1 and 3 and the missing id repeat.
+    rows = [(1, "a"), (2, "b"), (1, "a"), (3, "c"), (3, "c"), (3, "c"), (4, None), (None, "d"), (None, "d")]
+    log = spark.createDataFrame(rows, "id long, station_id string").repartition(3)
+    once = history.dedupe_few_copies(log, most)
+    if most:  # the one exchange belongs to the copied rows
+        assert once._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert once.columns == log.columns
+    assert sorted(once.collect(), key=str) == sorted(history.dedupe_readings(log).collect(), key=str)
